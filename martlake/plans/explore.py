@@ -15,7 +15,7 @@ from martlake.operators import quality as q
 from martlake.operators import warehouse as wh
 from martlake.operators.orders import ORDER_VALUE_COLUMNS, distinct_lines, order_values
 from martlake.plans.warehouse import sql_clean_category
-from martlake.sources.exports import Tables, schema_of
+from martlake.sources.exports import Tables, column_names
 
 PROFILED_TABLES = ("raw_transactions", "product_export", "merchant_extract", "payment_export",
                    "return_log", "promo_enrollment")
@@ -215,7 +215,7 @@ TABLE_HEALTH_SQL = " UNION ALL ".join(
        100.0 * ((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))
          / (SELECT count(*) FROM {t}) AS dup_pct,
        100.0 * (SELECT count(*) FROM {t} WHERE {" OR ".join(
-           f"{c} IS NULL" for c in schema_of(t).fieldNames())})
+           f"{c} IS NULL" for c in column_names(t))})
          / (SELECT count(*) FROM {t}) AS null_row_pct"""
     for t in PROFILED_TABLES)
 

@@ -13,30 +13,37 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
-
-# Declared schemas of every source table, as Spark DDL.
-SCHEMAS: dict[str, str] = {
-    "raw_transactions": (
-        "txn_id BIGINT, order_id STRING, order_ts_utc TIMESTAMP_NTZ, status STRING, "
-        "customer_id STRING, cust_signup_ts TIMESTAMP_NTZ, cust_channel STRING, "
-        "cust_region STRING, merchant_id STRING, category_raw STRING, product_id STRING, "
-        "qty BIGINT, unit_price DOUBLE, discount DOUBLE, exported_at TIMESTAMP_NTZ"),
-    "product_export": "product_id STRING, merchant_id STRING, catalog_price DOUBLE",
-    "merchant_extract": (
-        "merchant_key STRING, legacy_id STRING, category STRING, tier STRING, onboarded STRING"),
-    "payment_export": (
-        "pmt_ref STRING, order_id STRING, method STRING, amount_reported DOUBLE, "
-        "paid_at TIMESTAMP_NTZ"),
-    "return_log": "return_id STRING, order_id STRING, reason STRING, return_ts TIMESTAMP_NTZ",
-    "promo_enrollment": (
-        "enrollment_id STRING, customer_id STRING, campaign_code STRING, enrolled_at TIMESTAMP_NTZ"),
-    "estate_tables": (
-        "schema_name STRING, physical_name STRING, logical_id STRING, logical_name STRING, "
-        "domain STRING, n_columns BIGINT"),
-    "estate_columns": "schema_name STRING, logical_id STRING, column_name STRING, dtype STRING",
-    "estate_dictionary": (
-        "logical_id STRING, logical_name STRING, domain STRING, description STRING, owner STRING"),
+from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
+
+_T = {"BIGINT": LongType(), "STRING": StringType(), "DOUBLE": DoubleType(),
+      "TIMESTAMP_NTZ": TimestampNTZType()}
+
+# Declared schemas of every source table: (column, Spark type name), in file order.
+SCHEMAS: dict[str, list[tuple[str, str]]] = {
+    "raw_transactions": [
+        ("txn_id", "BIGINT"), ("order_id", "STRING"), ("order_ts_utc", "TIMESTAMP_NTZ"),
+        ("status", "STRING"), ("customer_id", "STRING"), ("cust_signup_ts", "TIMESTAMP_NTZ"),
+        ("cust_channel", "STRING"), ("cust_region", "STRING"), ("merchant_id", "STRING"),
+        ("category_raw", "STRING"), ("product_id", "STRING"), ("qty", "BIGINT"),
+        ("unit_price", "DOUBLE"), ("discount", "DOUBLE"), ("exported_at", "TIMESTAMP_NTZ")],
+    "product_export": [("product_id", "STRING"), ("merchant_id", "STRING"),
+                       ("catalog_price", "DOUBLE")],
+    "merchant_extract": [("merchant_key", "STRING"), ("legacy_id", "STRING"),
+                         ("category", "STRING"), ("tier", "STRING"), ("onboarded", "STRING")],
+    "payment_export": [("pmt_ref", "STRING"), ("order_id", "STRING"), ("method", "STRING"),
+                       ("amount_reported", "DOUBLE"), ("paid_at", "TIMESTAMP_NTZ")],
+    "return_log": [("return_id", "STRING"), ("order_id", "STRING"), ("reason", "STRING"),
+                   ("return_ts", "TIMESTAMP_NTZ")],
+    "promo_enrollment": [("enrollment_id", "STRING"), ("customer_id", "STRING"),
+                         ("campaign_code", "STRING"), ("enrolled_at", "TIMESTAMP_NTZ")],
+    "estate_tables": [("schema_name", "STRING"), ("physical_name", "STRING"),
+                      ("logical_id", "STRING"), ("logical_name", "STRING"), ("domain", "STRING"),
+                      ("n_columns", "BIGINT")],
+    "estate_columns": [("schema_name", "STRING"), ("logical_id", "STRING"),
+                       ("column_name", "STRING"), ("dtype", "STRING")],
+    "estate_dictionary": [("logical_id", "STRING"), ("logical_name", "STRING"),
+                          ("domain", "STRING"), ("description", "STRING"), ("owner", "STRING")],
 }
 
 RAW_EXPORTS = ("raw_transactions", "product_export", "merchant_extract", "payment_export")
@@ -50,8 +57,12 @@ class MissingColumnsError(ValueError):
         super().__init__(f"{table} ({path}) is missing required columns: {', '.join(missing)}")
 
 
+def column_names(name: str) -> list[str]:
+    return [c for c, _ in SCHEMAS[name]]
+
+
 def schema_of(name: str) -> StructType:
-    return _parse_datatype_string(SCHEMAS[name])
+    return StructType([StructField(c, _T[t], True) for c, t in SCHEMAS[name]])
 
 
 def source_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -80,7 +91,7 @@ def present_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> lis
 
 def check_required(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    required: list[str] | None = None) -> list[str]:
-    required = required if required is not None else schema_of(name).fieldNames()
+    required = required if required is not None else column_names(name)
     present = set(present_columns(spark, path, fmt))
     return [c for c in required if c not in present]
 
