@@ -171,10 +171,11 @@ UNION ALL SELECT 'revenue_non_cancelled',
 """
 
 INGEST_RAW_EXPORTS_SQL = """
-SELECT 'raw_transactions' AS source, count(*) AS rows FROM raw_transactions
-UNION ALL SELECT 'product_export', count(*) FROM product_export
-UNION ALL SELECT 'merchant_extract', count(*) FROM merchant_extract
-UNION ALL SELECT 'payment_export', count(*) FROM payment_export
+SELECT 'raw_transactions' AS source, count(*) AS rows, CAST([] AS VARCHAR[]) AS missing
+FROM raw_transactions
+UNION ALL SELECT 'product_export', count(*), CAST([] AS VARCHAR[]) FROM product_export
+UNION ALL SELECT 'merchant_extract', count(*), CAST([] AS VARCHAR[]) FROM merchant_extract
+UNION ALL SELECT 'payment_export', count(*), CAST([] AS VARCHAR[]) FROM payment_export
 """
 
 WRITE_ORDER_LAKE_SQL = """
