@@ -405,6 +405,15 @@ def holt_winters_forecasts(train: DataFrame, horizon: DataFrame, keys: list[str]
 
 def all_forecasts(train: DataFrame, horizon: DataFrame, keys: list[str], models=MODELS,
                   floor: float | None = 1.0) -> DataFrame:
+    """Every model's forecast for the horizon rows of each key group.
+
+    Training and horizon rows (series x folds x days, bounded by the
+    calendar) are checkpointed once: each model family reads them several
+    times, and without the cut every read would re-plan and re-run the whole
+    chain from the raw lines.
+    """
+    train = train.checkpoint(eager=True)
+    horizon = horizon.checkpoint(eager=True)
     parts = []
     if {"naive", "seasonal_naive", "ma28"} & set(models):
         parts.append(baseline_forecasts(train, horizon, keys).where(F.col("model").isin(*models)))

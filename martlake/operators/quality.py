@@ -443,14 +443,18 @@ def remediate(lines: DataFrame, products: DataFrame, merchants: DataFrame,
         ql = ql.withColumn("quarantined", F.col("reason").isNotNull())
     elif on_unmapped != "fail":
         raise ValueError("on_unmapped must be 'fail' or 'quarantine'")
+    # The annotated lines, the payment cascade and the clock correction each
+    # feed both the fixed tables and the ledger; checkpointing them once keeps
+    # every output from recomputing the chain from the raw exports.
+    ql = ql.checkpoint(eager=True)
     kept = ql.where(~F.col("quarantined"))
     kept = kept.withColumn("category_raw", strict_category("category_raw"))
     conformed = merchants.select(F.col("legacy_id").alias("merchant_key"), "legacy_id",
                                  "category", "tier", "onboarded",
                                  F.col("merchant_key").alias("source_key"))
-    cascade = cascade_quarantine(payments, ql)
+    cascade = cascade_quarantine(payments, ql).checkpoint(eager=True)
     surviving = cascade.where(~F.col("quarantined")).drop("quarantined")
-    clock = correct_clock_cohorts(surviving, lines)
+    clock = correct_clock_cohorts(surviving, lines).checkpoint(eager=True)
     unknown = surviving.join(order_headers(lines).select("order_id"), "order_id", "left_anti")
     merges = merge_identities(lines)
     remap = merges.select(F.col("old_id").alias("customer_id"), "new_id")

@@ -171,35 +171,35 @@ def demand_context(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekday_profile(spark: SparkSession, root: str) -> DataFrame:
-    return fc.weekday_profile(_series(spark, root))
+    return fc.weekday_profile(_series_checkpointed(spark, root))
 
 
 def seasonal_evidence(spark: SparkSession, root: str) -> DataFrame:
-    return fc.seasonal_evidence(_series(spark, root))
+    return fc.seasonal_evidence(_series_checkpointed(spark, root))
 
 
 def rolling_mean_check(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     raw = fc.daily_demand(t.lines, t.merchants, dedupe=False, categories=False)
     clean = fc.daily_demand(t.lines, t.merchants, dedupe=True, categories=False)
-    return fc.rolling_mean_check(raw, clean)
+    return fc.rolling_mean_check(raw.checkpoint(eager=True), clean.checkpoint(eager=True))
 
 
 def forecast_loglinear(spark: SparkSession, root: str) -> DataFrame:
-    return fc.forecast_loglinear(_series(spark, root)).select("series", "day", "fitted",
+    return fc.forecast_loglinear(_series_checkpointed(spark, root)).select("series", "day", "fitted",
                                                                "monthly_trend")
 
 
 def impute_spikes(spark: SparkSession, root: str) -> DataFrame:
-    return fc.impute_spikes(_series(spark, root))
+    return fc.impute_spikes(_series_checkpointed(spark, root))
 
 
 def forecast_baselines(spark: SparkSession, root: str) -> DataFrame:
-    return fc.forecast_baselines(_series(spark, root))
+    return fc.forecast_baselines(_series_checkpointed(spark, root))
 
 
 def rolling_origin_folds(spark: SparkSession, root: str) -> DataFrame:
-    return fc.rolling_origin_folds(_series(spark, root)).select(
+    return fc.rolling_origin_folds(_series_checkpointed(spark, root)).select(
         "fold", "train_end", "test_start", "test_end", "spike")
 
 
@@ -233,11 +233,11 @@ def lead_time_error(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spike_uplift(spark: SparkSession, root: str) -> DataFrame:
-    return fc.spike_uplift(_series(spark, root))
+    return fc.spike_uplift(_series_checkpointed(spark, root))
 
 
 def uplift_interval(spark: SparkSession, root: str, draws: int = BOOTSTRAP_DRAWS) -> DataFrame:
-    return fc.uplift_interval(_series(spark, root), draws)
+    return fc.uplift_interval(_series_checkpointed(spark, root), draws)
 
 
 def backtest_long(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +309,7 @@ def phantom_spike(spark: SparkSession, root: str, month: str = SUSPECT_MONTH) ->
     t = Tables(spark, root)
     raw = fc.daily_demand(t.lines, t.merchants, dedupe=False, categories=False)
     clean = fc.daily_demand(t.lines, t.merchants, dedupe=True, categories=False)
-    return fc.phantom_spike(raw, clean, month)
+    return fc.phantom_spike(raw.checkpoint(eager=True), clean.checkpoint(eager=True), month)
 
 
 def weekly_staging(spark: SparkSession, root: str) -> DataFrame:
