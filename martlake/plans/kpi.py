@@ -126,7 +126,10 @@ def kpi_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def _scorecard(spark: SparkSession, orders: DataFrame, returns: DataFrame,
                target: str) -> DataFrame:
-    card = k.kpi_scorecard(orders, returns)
+    # Every metric reads the order table, so it is built once; the card (eight
+    # rows) is materialised so the JSON write and the caller share one result.
+    orders = orders.checkpoint(eager=True)
+    card = k.kpi_scorecard(orders, returns).checkpoint(eager=True)
     card.orderBy("position").write.mode("overwrite").json(target)
     return card.select("metric", "value", "prior", "change", "status")
 
