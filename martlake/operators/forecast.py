@@ -107,17 +107,22 @@ def daily_demand(lines: DataFrame, merchants: DataFrame, dedupe: bool = True,
     date over all input lines unless given.
     """
     d = delivered_lines(lines, merchants, dedupe)
+    if start and end:
+        spine = lines.sparkSession.range(1).select(F.explode(F.sequence(
+            F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("day"))
+    else:
+        spine = date_range(lines, "order_ts_utc", "day")
+    return series_from_delivered(d, spine, categories)
+
+
+def series_from_delivered(d: DataFrame, spine: DataFrame, categories: bool = True) -> DataFrame:
+    """Zero-filled units per (series, day) from delivered lines (day, category, qty)."""
     total = d.groupBy("day").agg(F.sum("qty").alias("units")).withColumn("series", F.lit(TOTAL))
     parts = [total]
     if categories:
         parts.append(d.where(F.col("category").isNotNull()).groupBy(
             F.col("category").alias("series"), "day").agg(F.sum("qty").alias("units")))
     sums = reduce(DataFrame.unionByName, parts)
-    if start and end:
-        spine = lines.sparkSession.range(1).select(F.explode(F.sequence(
-            F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("day"))
-    else:
-        spine = date_range(lines, "order_ts_utc", "day")
     keys = sums.select("series").distinct()
     grid = keys.crossJoin(spine)
     return (grid.join(sums, ["series", "day"], "left")
@@ -131,6 +136,13 @@ def with_index(series: DataFrame) -> DataFrame:
         "t": F.datediff("day", "_d0"), "wd": weekday("day")}).drop("_d0")
 
 
+def median_prices(d: DataFrame) -> DataFrame:
+    """Exact median unit price of delivered lines per series (TOTAL and each category)."""
+    long = d.select(F.explode(F.array(F.lit(TOTAL), F.col("category"))).alias("series"),
+                    "unit_price").where(F.col("series").isNotNull())
+    return exact_quantiles(long, "unit_price", {"median_price": 0.5}, ["series"])
+
+
 def demand_context(lines: DataFrame, merchants: DataFrame, returns: DataFrame,
                    dedupe: bool = True) -> DataFrame:
     """Span, units, top merchant share, returned share and median line price per series."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import forecast as fc
+from martlake.operators.calendar import date_range
 from martlake.session import checkpoint_root, scratch_path
 from martlake.sources.exports import Tables, check_required, source_path
 from martlake.sources.sinks import write_result
@@ -258,7 +259,12 @@ def plan_inputs(spark: SparkSession, root: str, draws: int = DRAWS,
     spike month's bootstrap supplies the uplift draws.
     """
     t = Tables(spark, root)
-    series = _series_checkpointed(spark, root)
+    # Deduplicated delivered lines, narrowed to what the series and the prices
+    # need, are computed once and feed both.
+    delivered = fc.delivered_lines(t.lines, t.merchants).select(
+        "day", "category", "qty", "unit_price").checkpoint(eager=True)
+    spine = date_range(t.lines, "order_ts_utc", "day")
+    series = fc.series_from_delivered(delivered, spine).checkpoint(eager=True)
     long = fc.backtest_long(series)
     summary = long["summary"].checkpoint(eager=True)
     winner = summary.where("winner").select("model")
@@ -267,8 +273,7 @@ def plan_inputs(spark: SparkSession, root: str, draws: int = DRAWS,
                  .select("series", "baseline")).checkpoint(eager=True)
     ratios = fc.bootstrap_ratios(fc.latest_spike_days(series), draws)
     draw_tab = fc.draw_table(errors, ratios, draws).checkpoint(eager=True)
-    prices = fc.demand_context(t.lines, t.merchants, t.returns).select(
-        "series", "median_price").checkpoint(eager=True)
+    prices = fc.median_prices(delivered).checkpoint(eager=True)
     demand = fc.demand_draws(baselines, draw_tab)
     return {"series": series, "summary": summary, "errors": errors, "baselines": baselines,
             "draws": draw_tab, "prices": prices, "demand": demand}
