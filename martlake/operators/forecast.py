@@ -545,7 +545,9 @@ def backtest_long(series: DataFrame, h: int = LONG_HORIZON, step: int = LONG_STE
     ok = sizes.join(train_sizes, ["series", "fold"]).where(
         (F.col("_test_days") >= LONG_MIN_TEST_DAYS)
         & (F.col("_train_days") >= LONG_MIN_TRAIN_DAYS)).select("series", "fold", "_test_days")
-    t = test.join(ok, ["series", "fold"], "inner")
+    # Scored test rows (series x folds x days) feed the errors, the summary and
+    # the effective fold count; materialise them so the models run once.
+    t = test.join(ok, ["series", "fold"], "inner").checkpoint(eager=True)
     ape = F.when(F.col("actual") > 0, F.abs(F.col("pred") - F.col("actual")) / F.col("actual") * 100)
     errors = t.groupBy("series", "model", "fold").agg(
         F.avg(ape).alias("mape"),
