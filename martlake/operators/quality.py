@@ -1,7 +1,7 @@
 """Data-quality gate: checks, scores, remediation and the row ledger.
 
 Each table is annotated once with per-row failure flags (joins to the
-reference tables happen there); check rows, kept rows and ledger entries are
+lookup tables happen there); check rows, kept rows and ledger entries are
 all derived from those flags.  A check row is
 ``check_name, dimension, table_name, severity, rows_checked, rows_failed,
 error_rate, passed`` where ``error_rate = failed / checked`` (0 when nothing

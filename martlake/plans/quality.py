@@ -435,6 +435,22 @@ def gate_before_after(spark: SparkSession, root: str) -> DataFrame:
         "after_checked", "after_failed", "after_rate", "status", "dimension_status")
 
 
+def quality_gate_repaired(spark: SparkSession, root: str) -> DataFrame:
+    """The gate's six dimension scores and verdict recomputed on the repaired load.
+
+    The same ten checks run on the fixed lines, payments and merchants that
+    the repair job produces.  Quarantined rows have left the load and
+    corrected rows are fixed, but held payments stay in it (flagged, never
+    altered), so an unresolved warning keeps the verdict at SHIP WITH HOLDS.
+    """
+    _header_check(spark, root)
+    t = Tables(spark, root)
+    fixed = q.remediate(t.lines, t.products, t.merchants, t.payments, "quarantine")
+    after = q.gate_checks(fixed["lines"].select(*t.lines.columns), t.products,
+                          fixed["merchants"], fixed["payments"], t.returns)
+    return q.quality_score(after)
+
+
 def defect_exposure(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return q.defect_exposure(t.lines, t.products, t.payments)

@@ -145,3 +145,17 @@ def test_scorecard_agrees_with_the_single_kpis(spark, sf001):
     gmv = kpi.kpi_gmv(spark, sf001).orderBy(F.col("quarter").desc()).limit(2).collect()
     assert any(r["value"] == pytest.approx(gmv[0]["gmv"]) and
                r["prior"] == pytest.approx(gmv[1]["gmv"]) for r in card)
+
+
+def test_repaired_gate_scores_follow_the_after_rates(spark, sf0001):
+    score = quality.quality_gate_repaired(spark, sf0001).first().asDict()
+    rows = quality.gate_before_after(spark, sf0001).collect()
+    worst: dict[str, float] = {}
+    for r in rows:
+        worst[r["dimension"]] = max(worst.get(r["dimension"], 0.0), r["after_rate"] or 0.0)
+    for dim, rate in worst.items():
+        assert score[dim] == pytest.approx(round(100 * (1 - rate), 2))
+    statuses = {r["status"] for r in rows}
+    expected = "BLOCKED" if "FAIL" in statuses else (
+        "SHIP WITH HOLDS" if "HOLD" in statuses else "SHIP")
+    assert score["verdict"] == expected
