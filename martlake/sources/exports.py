@@ -72,7 +72,10 @@ def source_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 def _reader(spark: SparkSession, fmt: str):
     if fmt == "csv":
-        return spark.read.option("header", True).option("mode", "PERMISSIVE")
+        # Stray spaces in labels and statuses are part of the data the gate checks.
+        return (spark.read.option("header", True).option("mode", "PERMISSIVE")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False))
     if fmt == "json":
         return spark.read.option("multiLine", True)
     return spark.read

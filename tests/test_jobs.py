@@ -159,3 +159,36 @@ def test_repaired_gate_scores_follow_the_after_rates(spark, sf0001):
     expected = "BLOCKED" if "FAIL" in statuses else (
         "SHIP WITH HOLDS" if "HOLD" in statuses else "SHIP")
     assert score["verdict"] == expected
+
+
+def test_csv_export_reads_like_parquet(spark, odd):
+    from martlake.sources.exports import read_export
+    root = tempfile.mkdtemp(prefix="csv-")
+    for name in ("raw_transactions", "payment_export"):
+        src = spark.read.parquet(f"{odd}/{name}.parquet")
+        (src.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(f"{root}/{name}.csv"))
+        got = read_export(spark, root, name, fmt="csv")
+        want = read_export(spark, odd, name)
+        assert got.schema == want.schema
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_json_array_export_reads_with_declared_types(spark):
+    import json
+    from martlake.sources.exports import read_export
+    root = tempfile.mkdtemp(prefix="json-")
+    records = [{"product_id": "P1", "merchant_id": "M0001", "catalog_price": 12.5},
+               {"product_id": "P2", "merchant_id": "M0002", "catalog_price": None},
+               {"product_id": "P2", "merchant_id": "M0002", "catalog_price": 13, "extra": 1}]
+    with open(os.path.join(root, "product_export.json"), "w") as fh:
+        json.dump(records, fh, indent=2)
+    got = read_export(spark, root, "product_export", fmt="json")
+    assert got.columns == ["product_id", "merchant_id", "catalog_price"]
+    assert sorted(r["catalog_price"] or 0 for r in got.collect()) == [0, 12.5, 13.0]
+    with open(os.path.join(root, "product_export.json"), "w") as fh:
+        json.dump([{"product_id": "P1"}], fh)
+    with pytest.raises(MissingColumnsError) as err:
+        read_export(spark, root, "product_export", fmt="json")
+    assert err.value.missing == ["merchant_id", "catalog_price"]
