@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.functions.columns import CANONICAL_CATEGORIES, CATEGORY_MAP
+from martlake.functions.columns import CANONICAL_CATEGORIES, CATEGORY_MAP, clean_status
 from martlake.operators import warehouse as wh
 from martlake.session import scratch_path
 from martlake.sources.exports import Tables, ingest_raw_exports
@@ -227,17 +227,27 @@ def lineage_counts(spark: SparkSession, root: str) -> DataFrame:
     return wh.lineage_counts(t.lines, wh.fact_order_lines(t.lines, t.products, xw), xw)
 
 
+def _revenue_fact(t: Tables) -> DataFrame:
+    """Fact rows of lines that are not cancelled.
+
+    Cancelled lines never carry revenue, so they are dropped before the
+    txn_id dedupe and the customer join rather than after them (re-sent
+    copies share their status, so the dedupe is unchanged).  The crosswalk
+    still sees every line, since canonical ids depend on all of them.
+    """
+    live = t.lines.where(clean_status("status") != "cancelled")
+    return wh.fact_order_lines(live, t.products, wh.customer_crosswalk(t.lines))
+
+
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue per clean merchant category (orphan products and cancellations out)."""
     t = Tables(spark, root)
-    fact = wh.fact_order_lines(t.lines, t.products, wh.customer_crosswalk(t.lines))
-    return wh.revenue_by_category(fact, wh.merchant_dimension(t.merchants))
+    return wh.revenue_by_category(_revenue_fact(t), wh.merchant_dimension(t.merchants))
 
 
 def top_merchants(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    fact = wh.fact_order_lines(t.lines, t.products, wh.customer_crosswalk(t.lines))
-    return wh.top_merchants(fact, wh.merchant_dimension(t.merchants))
+    return wh.top_merchants(_revenue_fact(t), wh.merchant_dimension(t.merchants))
 
 
 def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
