@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake.session import scratch_path
 
+BROADCAST_ROWS = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -29,6 +31,31 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(df: DataFrame) -> Iterator[DataFrame]:
+    """The same rows in a table of the shared scratch folder that is gone after the block.
+
+    For large intermediates; nothing that outlives the block may read them.
+    """
+    path = scratch_path(df.sparkSession, "llm", unique=True)
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        jvm = df.sparkSession._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def beside_texts(keys: DataFrame) -> DataFrame:
+    """Let a table of keys be sent to every executor if it has at most ``BROADCAST_ROWS`` rows.
+
+    The texts it is joined with then stay where they are.  A larger table is
+    joined as Spark sees fit.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Tables that each hold all rows of some keys, from batches sorted by these keys.
 

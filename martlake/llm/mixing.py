@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import WORD, stored
+from martlake.llm.common import WORD, beside_texts, stored
 from martlake.operators.ranking import rank_rows
 
 LEVELS = 64
@@ -121,6 +121,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int
 
 def take_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3) -> DataFrame:
     """The mixed corpus: every row of docs as often as its copies say, with all its columns."""
-    plan = mix_sources(docs, weights, cap).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return (docs.join(plan, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    plan = stored(mix_sources(docs, weights, cap).where("copies > 0").groupBy("doc_id")
+                  .agg(F.max("copies").alias("_copies")))
+    return (docs.join(beside_texts(plan), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(*docs.columns))

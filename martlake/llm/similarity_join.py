@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import components, stored, whole_groups
+from martlake.llm.common import beside_texts, components, short_lived, stored, whole_groups
 from martlake.llm.words import mix, shingle_sets, text_slices
 
 SPARE = 2
@@ -214,21 +214,24 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Sets are compared by 64-bit hashes of their shingles.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    cut = stored(docs.mapInArrow(_cut_documents(width, percent),
-                                 "doc_id long, n_shingles long, set_id long, keys array<long>, near array<long>"))
+    segments = docs.mapInArrow(_cut_documents(width, percent),
+                               "doc_id long, n_shingles long, set_id long, keys array<long>, near array<long>")
+    with short_lived(segments) as segments:
+        cut = stored(segments.select("doc_id", "n_shingles", "set_id"))
+        stars = (segments.select("set_id", F.explode("keys").alias("key"))
+                 .repartition("key").sortWithinPartitions("key").mapInArrow(_stars, "a long, b long"))
+        near = segments.select(F.explode("near").alias("a"), F.col("set_id").alias("b"))
+        candidates = stored(stars.union(near).distinct())
     sets = (cut.where("n_shingles > 0").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
                  F.max("n_shingles").alias("n_shingles")))
-    stars = (cut.select("set_id", F.explode("keys").alias("key"))
-             .repartition("key").sortWithinPartitions("key").mapInArrow(_stars, "a long, b long"))
-    near = cut.select(F.explode("near").alias("a"), F.col("set_id").alias("b"))
-    clusters = components(stars.union(near)).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
+    clusters = components(candidates).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
 
     members = clusters.join(sets, "set_id")
     blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = stored(members.join(blocks, "cluster").select("doc_id", "set_id", "cluster", "copies", "blocks"))
-    shingles = docs.join(members, "doc_id").select("text", "set_id", "cluster", "copies", "blocks").mapInArrow(
+    shingles = docs.join(beside_texts(members), "doc_id").select("text", "set_id", "cluster", "copies", "blocks").mapInArrow(
         _shingles(width), "cluster long, set_id long, copies long, blocks int, shingles array<long>")
     dealt = (shingles.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -258,7 +261,8 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     rows stays.
     """
     groups = stored(similarity_components(docs, width, percent).select("doc_id", "component_id"))
-    kept = docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    copies = stored(groups.where("component_id != doc_id").select("doc_id").distinct())
+    kept = docs.join(beside_texts(copies), "doc_id", "left_anti")
     if not groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
         kept = named.union(kept.where("doc_id is null"))
