@@ -6,8 +6,9 @@ cuts every document's shingle set into segments, which are worked on apart:
 1. *Candidates.*  Two sets of sizes x and y that reach the threshold p differ
    in at most d = (x + y)(100 - p) / (100 + p) shingles.  With more than d
    fragments, some segment of both is the same, so only documents that share a
-   whole segment can link.  Documents that merely quote the same passage or
-   line share single shingles, but hardly ever a whole segment.
+   whole segment can link.  Shingles known to be frequent form one more fragment,
+   which is not compared, so documents that merely quote the same passage or
+   line are no candidates.
 2. *Overlaps.*  Candidates are gathered into clusters, large clusters are dealt
    out as pairs of blocks, and each block pair counts the partial overlaps
    fragment by fragment and sums them per pair.
@@ -30,43 +31,48 @@ from pyspark.sql import functions as F
 from martlake.llm.common import beside_texts, components, short_lived, stored, whole_groups
 from martlake.llm.words import mix, shingle_sets, text_slices
 
-SPARE = 2
+SAMPLE_ROWS = 5000
+FREQUENT = 8
 BLOCK_SETS = 96
 BLOCK_SHINGLES = 1 << 20
 FRAGMENT_COLUMNS = 4096
 _SCHEME = np.uint64(0xA24BAED4963EE407)
 
 
-def size_classes(percent: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest set size of each class, and the number of fragments for its pairs.
+def size_classes(percent: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest set size of each class, the number of fragments for its pairs, and how many may be empty.
 
     Sets of one pair lie in the same class or in neighbouring ones.  The number
-    is the largest possible difference plus one, and ``SPARE`` more, so that a
-    few empty segments do no harm; it is 0 where only equal sets can link.
+    of fragments is the largest possible difference plus one, and more for empty
+    segments, which the smallest sets of a class have by chance.  It is 0 where
+    only equal sets can link.
     """
     low = [1]
     while low[-1] <= most:
         low.append(100 * low[-1] // percent + 1)
     low.append(100 * low[-1] // percent + 1)
-    largest = np.array(low[1:]) - 1
+    smallest, largest = np.array(low[:-1]), np.array(low[1:]) - 1
     differing = (largest + 100 * largest // percent) * (100 - percent) // (100 + percent)
-    return np.array(low[:-1]), np.where(differing > 0, differing + 1 + SPARE, 0)
+    empty = (differing + 1) * np.exp(-smallest / (differing + 1))
+    spare = 2 + np.ceil(2 * empty + 2 * np.sqrt(empty)).astype(np.int64)
+    return smallest, np.where(differing > 0, differing + 1 + spare, 0), spare
 
 
 def _segment_keys(values: np.ndarray, owner: np.ndarray, sizes: np.ndarray,
-                  scheme: np.ndarray, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(key, set) of each segment that is not empty, when set i is cut into fragments[i] parts."""
+                  scheme: np.ndarray, fragments: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(key, set) of each segment that is not empty, when set i is cut into fragments[i] parts.
+
+    The rare sets with more than spare[i] empty segments get one more key, which they all share.
+    """
     parts = fragments[owner].astype(np.uint64)
     keep = parts > 0
     values, owner, parts = values[keep], owner[keep], parts[keep]
-    if not len(values):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     part = ((values >> np.uint64(32)) * parts) >> np.uint64(32)
-    new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])]))
-    total = np.add.reduceat(mix(values ^ _SCHEME), new)
+    new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(part, prepend=part[:1]) != 0))
+    total = np.add.reduceat(mix(values ^ _SCHEME), new) if len(new) else np.zeros(0, np.uint64)
     who = owner[new]
     keys = mix(total + mix(part[new] * _SCHEME + scheme[who].astype(np.uint64)))
-    sparse = np.flatnonzero((fragments > 0) & (fragments - np.bincount(who, minlength=len(sizes)) > SPARE))
+    sparse = np.flatnonzero((fragments > 0) & (fragments - np.bincount(who, minlength=len(sizes)) > spare))
     return (np.concatenate([keys, mix(scheme[sparse].astype(np.uint64) * _SCHEME)]),
             np.concatenate([who, sparse]))
 
@@ -82,7 +88,25 @@ def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[order], pa.int64()))
 
 
-def _cut_documents(width: int, percent: int):
+def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """Shingles that many texts share, sorted: those in ``FREQUENT`` or more of about ``SAMPLE_ROWS`` texts.
+
+    They only choose the fragments.  Any choice gives the same links, so a sample will do.
+    """
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {s.tobytes(): s for s in shingle_sets(batch["text"], width)}
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(list(found.values())).view(np.int64))],
+                                                 names=["shingle"])
+
+    every = max(1, docs.count() // SAMPLE_ROWS)
+    counted = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(sets, "shingle long")
+               .groupBy("shingle").count().where(F.col("count") >= FREQUENT))
+    return np.sort(counted.select("shingle").toArrow()["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _cut_documents(width: int, percent: int, frequent: np.ndarray):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop, _, _ in text_slices(batch["text"]):
@@ -92,13 +116,17 @@ def _cut_documents(width: int, percent: int):
                 ids = _set_ids(sets)
                 _, once = np.unique(ids, return_index=True)
                 once = once[sizes[once] > 0]
-                low, fragments = size_classes(percent, int(sizes.max(initial=1)))
+                low, fragments, spare = size_classes(percent, int(sizes.max(initial=1)))
                 level = np.searchsorted(low, sizes[once], side="right") - 1
                 values = np.concatenate([sets[i] for i in once]) if len(once) else np.zeros(0, np.uint64)
                 owner = np.repeat(np.arange(len(once)), sizes[once])
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
+                    rare = frequent[at] != values
+                    values, owner = values[rare], owner[rare]
                 upper = np.where(level > 0, fragments[level - 1], 0)
-                both = [_segment_keys(values, owner, sizes[once], level, fragments[level]),
-                        _segment_keys(values, owner, sizes[once], level - 1, upper)]
+                both = [_segment_keys(values, owner, sizes[once], level, fragments[level], spare[level]),
+                        _segment_keys(values, owner, sizes[once], level - 1, upper, spare[level - 1])]
                 keys = np.concatenate([k for k, _ in both]).view(np.int64)
                 who = once[np.concatenate([w for _, w in both])]
                 _, at, back = np.unique(keys, return_index=True, return_inverse=True)
@@ -214,7 +242,7 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Sets are compared by 64-bit hashes of their shingles.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    segments = docs.mapInArrow(_cut_documents(width, percent),
+    segments = docs.mapInArrow(_cut_documents(width, percent, frequent_shingles(docs, width)),
                                "doc_id long, n_shingles long, set_id long, keys array<long>, near array<long>")
     with short_lived(segments) as segments:
         cut = stored(segments.select("doc_id", "n_shingles", "set_id"))
