@@ -192,3 +192,24 @@ def test_json_array_export_reads_with_declared_types(spark):
     with pytest.raises(MissingColumnsError) as err:
         read_export(spark, root, "product_export", fmt="json")
     assert err.value.missing == ["merchant_id", "catalog_price"]
+
+
+def test_streams_lose_no_row_when_an_export_has_several_files(spark, sf0001):
+    """Overlapping files, read one per batch, give what a single file gives, also after a restart."""
+    lines = spark.read.parquet(f"{sf0001}/raw_transactions.parquet")
+    pays = spark.read.parquet(f"{sf0001}/payment_export.parquet")
+    base = tempfile.mkdtemp(prefix="stream-files-")
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2))
+    for part in (0, 1):
+        lines.where(half == part).union(lines.limit(50)).coalesce(1).write.mode("append").parquet(f"{base}/lines")
+        pays.where(half == part).union(pays.limit(50)).coalesce(1).write.mode("append").parquet(f"{base}/pays")
+        rows = st.stream_transactions_dedup(spark, f"{base}/lines", f"{base}/d", f"{base}/dc", batch_bytes=1)
+        revenue = st.stream_daily_revenue(spark, f"{base}/lines", f"{base}/r", f"{base}/rc", batch_bytes=1)
+        alerts = st.stream_payment_latency_alerts(spark, f"{base}/pays", lines, f"{base}/p", f"{base}/pc",
+                                                  batch_bytes=1)
+    distinct = lines.dropDuplicates(["txn_id"])
+    assert rows.count() == distinct.count() == rows.select("txn_id").distinct().count()
+    kept = distinct.where("lower(trim(status)) != 'cancelled'").count()
+    assert revenue.agg(F.sum("lines")).first()[0] == kept
+    known = pays.dropDuplicates(["pmt_ref"]).join(lines.select("order_id").distinct(), "order_id").count()
+    assert alerts.agg(F.sum("payments")).first()[0] == known
