@@ -9,7 +9,8 @@ variables maximise a concave function, which Newton steps find.
 Base rates take few values, so a source enters its Newton iteration as a short
 histogram summed by the cluster; sources are solved apart, each where it lies.
 The rates then become whole copies by running sums within the source, so that the
-words taken differ from the target by a fraction of one document.
+words taken differ from the target by less than half of the source's longest
+document, and by far less where there are many documents.
 """
 
 from __future__ import annotations
