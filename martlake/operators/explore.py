@@ -224,8 +224,7 @@ def _join_ns(left: DataFrame, right: DataFrame, keys: list[str], how: str = "lef
 def benford_digits(payments: DataFrame, amount: str = "amount_reported") -> DataFrame:
     """Observed % of first significant digits 1-9 against 100 * log10(1 + 1/d)."""
     pos = payments.where(F.col(amount) > 0)
-    x = F.col(amount)
-    d = F.floor(x / F.pow(F.lit(10.0), F.floor(F.log10(x)))).cast("int")
+    d = F.regexp_extract(F.col(amount).cast("string"), "[1-9]", 0).cast("int")
     counts = pos.groupBy(d.alias("digit")).agg(F.count(F.lit(1)).alias("_n"))
     total = pos.agg(F.count(F.lit(1)).alias("_t"))
     digits = payments.sparkSession.range(1, 10).select(F.col("id").cast("int").alias("digit"))

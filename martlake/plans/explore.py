@@ -40,7 +40,7 @@ SELECT order_id, order_ts, customer_id, merchant_id, status, lines, units, value
 """
 
 BENFORD_DIGITS_SQL = """
-WITH p AS (SELECT CAST(floor(amount_reported / pow(10, floor(log10(amount_reported)))) AS INT) AS d
+WITH p AS (SELECT CAST(regexp_extract(CAST(amount_reported AS VARCHAR), '[1-9]') AS INT) AS d
            FROM payment_export WHERE amount_reported > 0),
 t AS (SELECT count(*) AS n FROM p),
 digits AS (SELECT CAST(range AS INT) AS digit FROM range(1, 10))

@@ -127,3 +127,9 @@ def test_column_profile_matches_pandas(spark):
                         ("stddev", q.std()), ("median", q.median()), ("q1", q.quantile(0.25)),
                         ("q3", q.quantile(0.75))):
         assert got["q"][name] == pytest.approx(value)
+
+
+def test_leading_digit_of_amounts_below_one(spark):
+    rows = spark.createDataFrame([(0.3,), (0.6,), (0.07,), (312.5,)], "amount_reported double")
+    found = {r.digit: r.observed_pct for r in ex.benford_digits(rows).collect()}
+    assert (found[3], found[6], found[7]) == (50.0, 25.0, 25.0)
