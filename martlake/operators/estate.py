@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SOURCE_COLUMN = "server_source"
@@ -112,10 +112,34 @@ def superset_schema(diff: DataFrame) -> DataFrame:
     return head.unionByName(body)
 
 
+SPARK_TYPES = {"INT": "int", "INTEGER": "int", "BIGINT": "bigint", "SMALLINT": "smallint",
+               "TINYINT": "tinyint", "FLOAT": "double", "REAL": "double", "DOUBLE": "double",
+               "DATE": "date", "DATETIME": "timestamp", "TIMESTAMP": "timestamp",
+               "BIT": "boolean", "BOOLEAN": "boolean"}
+
+
+def spark_type_of(source_type: str) -> Column:
+    """The same mapping as :func:`spark_type` for a column of type names."""
+    name = F.upper(F.trim(F.col(source_type)))
+    known = F.create_map(*[F.lit(x) for pair in SPARK_TYPES.items() for x in pair])
+    return (F.when(name.rlike(r"^(DECIMAL|NUMERIC)\b"), F.lower(F.regexp_replace(name, "^NUMERIC", "DECIMAL")))
+            .otherwise(F.coalesce(F.try_element_at(known, F.trim(F.substring_index(name, "(", 1))), F.lit("string"))))
+
+
+def spark_type(source_type: str) -> str:
+    """Map a source-system type name to a Spark type (text for anything unknown)."""
+    name = source_type.strip().upper()
+    base = name.split("(")[0].strip()
+    if base in ("DECIMAL", "NUMERIC"):
+        return name.replace("NUMERIC", "DECIMAL").lower()
+    return SPARK_TYPES.get(base, "string")
+
+
 def superset_ddl(superset: DataFrame) -> DataFrame:
-    """One CREATE TABLE statement per logical table (valid Spark DDL, no trailing comma)."""
+    """One CREATE TABLE statement per logical table with Spark's own type names."""
     cols = superset.select("logical_id", "position", F.format_string(
-        "`%s` %s", F.col("column_name"), F.col("target_type")).alias("_c"))
+        "`%s` %s", F.replace("column_name", F.lit("`"), F.lit("``")),
+        spark_type_of("target_type")).alias("_c"))
     per = cols.groupBy("logical_id").agg(F.array_sort(F.collect_list(F.struct("position", "_c")))
                                          .alias("_cols"))
     return per.select("logical_id", F.concat(
@@ -137,21 +161,6 @@ def merge_plan(diff: DataFrame, superset: DataFrame) -> DataFrame:
                     "source_type", action.alias("action"))
 
 
-SPARK_TYPES = {"INT": "int", "INTEGER": "int", "BIGINT": "bigint", "SMALLINT": "smallint",
-               "TINYINT": "tinyint", "FLOAT": "double", "REAL": "double", "DOUBLE": "double",
-               "DATE": "date", "DATETIME": "timestamp", "TIMESTAMP": "timestamp",
-               "BIT": "boolean", "BOOLEAN": "boolean"}
-
-
-def spark_type(source_type: str) -> str:
-    """Map a source-system type name to a Spark type (text for anything unknown)."""
-    name = source_type.strip().upper()
-    base = name.split("(")[0].strip()
-    if base in ("DECIMAL", "NUMERIC"):
-        return name.replace("NUMERIC", "DECIMAL").lower()
-    return SPARK_TYPES.get(base, "string")
-
-
 def consolidate_tables(copies: dict[str, DataFrame], superset: DataFrame | list) -> DataFrame:
     """Merge the rows of every copy into the superset schema, losing no column.
 

@@ -87,7 +87,7 @@ def delivered_lines(lines: DataFrame, merchants: DataFrame, dedupe: bool = True)
     """Delivered lines (after retry dedupe) with their merchant's clean category."""
     base = dedupe_retried_orders(lines)["kept"] if dedupe else distinct_lines(lines)
     d = base.where(clean_status("status") == "delivered")
-    return d.join(F.broadcast(merchant_categories(merchants)), "merchant_id", "left").withColumn(
+    return d.join(merchant_categories(merchants), "merchant_id", "left").withColumn(
         "day", F.col("order_ts_utc").cast("date"))
 
 
@@ -561,13 +561,16 @@ def backtest_long(series: DataFrame, h: int = LONG_HORIZON, step: int = LONG_STE
 
 def project_period(series: DataFrame, start: str, end: str, models=MODELS,
                    spike_months=SPIKE_MONTHS) -> DataFrame:
-    """Each model's total for [start, end] from the spike-imputed series (floored at 1)."""
+    """Each model's total for [start, end] from the spike-imputed series (floored at 1).
+
+    Empty once the series reach the end of the period: nothing is left to project.
+    """
     imp = impute_spikes(series, spike_months).select("series", "day", F.col("imputed").alias("y"))
     s = with_index(imp)
     last = s.agg(F.max("t").alias("_L"), F.min("day").alias("_d0"))
     row = last.select(
         (F.col("_L") + 1).alias("origin"),
-        (F.datediff(F.to_date(F.lit(end)), "_d0") - F.col("_L")).alias("_h"), "_d0")
+        (F.datediff(F.to_date(F.lit(end)), "_d0") - F.col("_L")).alias("_h"), "_d0").where("_h >= 1")
     h_rows = row.select("origin", "_d0", F.explode(F.sequence(F.lit(1), F.col("_h"))).alias("lead"))
     horizon = s.select("series").distinct().crossJoin(h_rows).withColumn(
         "t", F.col("origin") + F.col("lead") - 1).withColumn(

@@ -163,18 +163,18 @@ def metric_table(orders: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def kpi_scorecard(orders: DataFrame, returns: DataFrame, period: str | None = None) -> DataFrame:
-    """The eight metrics for a quarter (default: the last with delivered orders) and the prior one.
+    """The eight metrics for a quarter (default: the last with any order) and the prior one.
 
     Change is in % for amounts and counts (0 when the prior is 0), in points
     for rates and absent for concentration.  Return rate is amber above 6.
     """
     long = metric_table(orders, returns)
-    delivered_q = _period(orders).where(_delivered(orders)).select("quarter").distinct()
+    quarters = _period(orders).select("quarter").distinct()
     if period is None:
-        last = delivered_q.agg(F.max("quarter").alias("_last"))
+        last = quarters.agg(F.max("quarter").alias("_last"))
     else:
-        last = delivered_q.sparkSession.range(1).select(F.to_date(F.lit(period)).alias("_last"))
-    prior = delivered_q.crossJoin(last).where(F.col("quarter") < F.col("_last")).agg(
+        last = quarters.sparkSession.range(1).select(F.to_date(F.lit(period)).alias("_last"))
+    prior = quarters.crossJoin(last).where(F.col("quarter") < F.col("_last")).agg(
         F.max("quarter").alias("_prior"))
     bounds = last.crossJoin(prior)
     kinds = long.sparkSession.createDataFrame(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import (CANONICAL_CATEGORIES, add_hours, clean_category,
@@ -289,32 +289,63 @@ def gate_checks(lines: DataFrame, products: DataFrame, merchants: DataFrame,
                   [r.withColumn("check_order", F.lit(i + 1)) for i, r in enumerate(rows)])
 
 
-def check_samples(lines: DataFrame, products: DataFrame, merchants: DataFrame,
-                  payments: DataFrame, k: int = 5) -> DataFrame:
-    """Up to k failing rows per row-level check, as JSON text, smallest key first.
+LINE_CHECKS = {"structure": "fail_structure", "completeness": "fail_completeness",
+               "accepted_values": "fail_category", "product_fk": "fail_product_fk",
+               "key_conformity": "fail_key"}
+PAYMENT_CHECKS = {"order_fk": "fail_order_fk", "event_order": "fail_event_order", "heaping": "fail_heaping"}
 
-    Each sample is a distributed top-k (``orderBy(key).limit(k)``), so no
-    task holds more than k rows per partition.
+
+def _failures(annotated: DataFrame, checks: dict[str, str], key: str) -> DataFrame:
+    """One row per failing row and check: check_name, row_id and the columns of the row as ``row``."""
+    columns = [c for c in annotated.columns if not c.startswith("fail_")]
+    failed = F.array_compact(F.array(*[F.when(F.col(flag), F.lit(name)) for name, flag in checks.items()]))
+    return annotated.select(F.explode(failed).alias("check_name"), F.col(key).cast("string").alias("row_id"),
+                            F.struct(*columns).alias("row"))
+
+
+def _failing(lines: DataFrame, products: DataFrame, merchants: DataFrame, payments: DataFrame,
+             returns: DataFrame) -> list[DataFrame]:
+    """Failures of the ten checks: of lines, payments, customer ids and feeds."""
+    paid = annotate_payments(payments, lines)
+    heaping = heaping_scan(paid).where("flagged").select("merchant_id", F.lit(True).alias("_flagged"))
+    paid = (paid.join(heaping, "merchant_id", "left")
+            .withColumn("fail_heaping", F.col("known_order") & F.col("_flagged")
+                        & F.col("amount_reported").isNotNull()).drop("_flagged"))
+    shared = identity_groups(lines).where("group_ids >= 2").withColumn("fail_identity", F.lit(True))
+    feeds = feed_freshness({"transactions": (lines, "order_ts_utc"), "payments": (payments, "paid_at"),
+                            "returns": (returns, "return_ts")}).withColumn("fail_stale", F.col("stale"))
+    return [_failures(annotate_lines(lines, products, merchants), LINE_CHECKS, "txn_id"),
+            _failures(paid, PAYMENT_CHECKS, "pmt_ref"),
+            _failures(shared, {"duplicate_identity": "fail_identity"}, "customer_id"),
+            _failures(feeds, {"freshness": "fail_stale"}, "feed")]
+
+
+def failing_rows(lines: DataFrame, products: DataFrame, merchants: DataFrame, payments: DataFrame,
+                 returns: DataFrame) -> DataFrame:
+    """Every row that fails a check, once per check, with the number of its copies in the table.
+
+    Lines are named by txn_id, payments by pmt_ref, shared identities by
+    customer_id and stale feeds by their name.
     """
-    al = annotate_lines(lines, products, merchants)
-    ap = annotate_payments(payments, lines)
-    specs = [("structure", al, "fail_structure", "txn_id"),
-             ("completeness", al, "fail_completeness", "txn_id"),
-             ("accepted_values", al, "fail_category", "txn_id"),
-             ("product_fk", al, "fail_product_fk", "txn_id"),
-             ("key_conformity", al, "fail_key", "txn_id"),
-             ("order_fk", ap, "fail_order_fk", "pmt_ref"),
-             ("event_order", ap, "fail_event_order", "pmt_ref")]
-    parts = []
-    for name, df, flag, key in specs:
-        base = df.where(F.col(flag)).drop(*[c for c in df.columns if c.startswith("fail_")])
-        top = base.orderBy(key).limit(k)
-        parts.append(top.select(F.lit(name).alias("check_name"), F.col(key).cast("string")
-                                .alias("_k"), F.to_json(F.struct(*base.columns)).alias("_s")))
-    allp = reduce(DataFrame.unionByName, parts)
-    return allp.groupBy("check_name").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_k", "_s"))), lambda x: x["_s"])
-        .alias("sample"))
+    in_tables, once = _failing(lines, products, merchants, payments, returns), ["check_name", "row_id"]
+    counted = [f.groupBy(*once).agg(F.count(F.lit(1)).alias("copies")) for f in in_tables[:2]]
+    named = [f.select(*once).distinct().withColumn("copies", F.lit(1).cast("long")) for f in in_tables[2:]]
+    return reduce(DataFrame.unionByName, counted + named)
+
+
+def check_samples(lines: DataFrame, products: DataFrame, merchants: DataFrame, payments: DataFrame,
+                  returns: DataFrame, k: int = 5) -> DataFrame:
+    """Up to k failing rows of each of the ten checks, as JSON text, smallest key first.
+
+    Each table is passed once for all of its checks.  Spark keeps the first k
+    rows of a check in every partition before it shuffles them.
+    """
+    first = Window.partitionBy("check_name").orderBy("row_id")
+    tops = [f.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k)
+            .select("check_name", "_n", F.to_json("row").alias("_s"))
+            for f in _failing(lines, products, merchants, payments, returns)]
+    return reduce(DataFrame.unionByName, tops).groupBy("check_name").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_n", "_s"))), lambda x: x["_s"]).alias("sample"))
 
 
 def quality_score(checks: DataFrame) -> DataFrame:
@@ -499,27 +530,30 @@ def remediate(lines: DataFrame, products: DataFrame, merchants: DataFrame,
             "products": products, "ledger": ledger, "held": held}
 
 
-def reconcile_ledger(lines: DataFrame, payments: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per table: rows in = loaded + quarantined; distinct row ids per ledger action.
+def reconcile_ledger(lines: DataFrame, payments: DataFrame, loaded_lines: DataFrame,
+                     loaded_payments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per table: whether the rows that came in were all either loaded or quarantined.
 
-    Identity merges are counted against lines (customer ids live on lines);
-    corrected and held rows stay loaded.
+    Rows in are counted in the raw tables, loaded rows in the repaired ones and
+    quarantined rows in the ledger, each by distinct id, so a row that the
+    repair lost shows.  Identity merges are counted against lines (customer ids
+    live on lines); corrected and held rows stay loaded.
     """
-    ins = (distinct_lines(lines).agg(F.count(F.lit(1)).alias("rows_in"))
-           .withColumn("table_name", F.lit("lines"))
-           .unionByName(payments.agg(F.count_distinct("pmt_ref").alias("rows_in"))
-                        .withColumn("table_name", F.lit("payments"))))
-    led = ledger.withColumn("_t", F.when(F.col("table_name") == "customers", F.lit("lines"))
-                            .otherwise(F.col("table_name")))
-    acts = led.groupBy(F.col("_t").alias("table_name")).agg(*[
-        F.count_distinct(F.when(F.col("action") == a, F.col("row_id"))).alias(a)
-        for a in ("quarantined", "corrected", "merged", "finance_hold")])
-    out = ins.join(acts, "table_name", "left").fillna(0)
-    return out.select(
-        "table_name", "rows_in", (F.col("rows_in") - F.col("quarantined")).alias("loaded"),
-        "quarantined", "corrected", "merged", F.col("finance_hold").alias("held"),
-        (F.col("rows_in") == (F.col("rows_in") - F.col("quarantined")) + F.col("quarantined"))
-        .alias("balanced"))
+    def ids(table: str, raw: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+        return (raw.agg(F.count_distinct(key).alias("rows_in"))
+                .crossJoin(loaded.agg(F.count_distinct(key).alias("loaded")))
+                .withColumn("table_name", F.lit(table)))
+
+    counts = ids("lines", lines, loaded_lines, "txn_id").unionByName(
+        ids("payments", payments, loaded_payments, "pmt_ref"))
+    table = F.when(F.col("table_name") == "customers", F.lit("lines")).otherwise(F.col("table_name"))
+    actions = ledger.groupBy(table.alias("table_name")).agg(*[
+        F.count_distinct(F.when(F.col("action") == action, F.col("row_id"))).alias(name)
+        for action, name in (("quarantined", "quarantined"), ("corrected", "corrected"), ("merged", "merged"),
+                             ("finance_hold", "held"))])
+    return counts.join(actions, "table_name", "left").fillna(0).select(
+        "table_name", "rows_in", "loaded", "quarantined", "corrected", "merged", "held",
+        (F.col("rows_in") == F.col("loaded") + F.col("quarantined")).alias("balanced"))
 
 
 def defect_exposure(lines: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:

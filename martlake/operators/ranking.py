@@ -104,23 +104,27 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     Same definition as pandas ``quantile`` / DuckDB ``quantile_cont``: with n
     values and h = (n - 1) * p, interpolate between the values at 0-based
     positions floor(h) and ceil(h).  Nulls are ignored.  One row per group;
-    each output column is named by a key of ``probs``.  Only the 2 rows per
-    quantile and group that bracket h leave the ranking step, so no task ever
-    holds a whole group.
+    each output column is named by a key of ``probs``.  Equal values are
+    counted before anything is sorted, so a value that most rows share is one
+    row of the ranking, and no task ever holds a whole group.
     """
     part = list(group_by)
     vals = df.select(*part, F.col(value).cast("double").alias("_q_v")).where(F.col("_q_v").isNotNull())
-    ranked = rank_rows(vals, ["_q_v"], part, rank_col="_q_r", size_col="_q_n")
+    counted = vals.groupBy(*part, "_q_v").agg(F.count(F.lit(1)).alias("_q_c"))
+    ranked = rank_rows(counted, ["_q_v"], part, running={"_q_r": "_q_c"}, totals={"_q_n": "_q_c"})
     h = {k: (F.col("_q_n") - 1) * F.lit(float(p)) for k, p in probs.items()}
     lo = {k: F.floor(e) + 1 for k, e in h.items()}
     hi = {k: F.ceil(e) + 1 for k, e in h.items()}
-    needed = reduce(lambda a, b: a | b,
-                    [(F.col("_q_r") == lo[k]) | (F.col("_q_r") == hi[k]) for k in probs])
+
+    def holds(position: Column) -> Column:
+        return (F.col("_q_r") - F.col("_q_c") < position) & (position <= F.col("_q_r"))
+
+    needed = reduce(lambda a, b: a | b, [holds(lo[k]) | holds(hi[k]) for k in probs])
     picked = ranked.where(needed)
     aggs = []
     for k in probs:
-        aggs += [F.max(F.when(F.col("_q_r") == lo[k], F.col("_q_v"))).alias(f"_lo_{k}"),
-                 F.max(F.when(F.col("_q_r") == hi[k], F.col("_q_v"))).alias(f"_hi_{k}"),
+        aggs += [F.max(F.when(holds(lo[k]), F.col("_q_v"))).alias(f"_lo_{k}"),
+                 F.max(F.when(holds(hi[k]), F.col("_q_v"))).alias(f"_hi_{k}"),
                  F.max(h[k]).alias(f"_h_{k}")]
     grouped = picked.groupBy(*part).agg(*aggs)
     return grouped.select(*part, *[

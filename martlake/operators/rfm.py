@@ -46,6 +46,28 @@ def rfm_base(orders: DataFrame, ref_time: str = REFERENCE_TIME,
         F.sum("value").alias("monetary"))
 
 
+def measure_histograms(rows: DataFrame, measures: tuple[str, ...], bins: int = 40) -> DataFrame:
+    """Rows per bin of equal width between the smallest and largest value of each measure.
+
+    Empty bins are included.  If all values are equal, the range is one wide
+    around them.  A measure without values has no bins.
+    """
+    values = rows.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])).alias("m")).select("m.*")
+    spread = values.groupBy("measure").agg(F.min("v").alias("low"), F.max("v").alias("high")).where("low is not null")
+    half = F.when(F.col("low") == F.col("high"), 0.5).otherwise(0.0)
+    spread = spread.select("measure", (F.col("low") - half).alias("low"), (F.col("high") + half).alias("high"))
+    place = 1 + F.floor(bins * (F.col("v") - F.col("low")) / (F.col("high") - F.col("low")))
+    counts = (values.join(F.broadcast(spread), "measure").where("v is not null")
+              .groupBy("measure", F.least(place, F.lit(bins)).cast("int").alias("bin"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    width = (F.col("high") - F.col("low")) / bins
+    grid = spread.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return grid.join(counts, ["measure", "bin"], "left").select(
+        "measure", "bin", (F.col("low") + (F.col("bin") - 1) * width).alias("lower"),
+        (F.col("low") + F.col("bin") * width).alias("upper"), F.coalesce("customers", F.lit(0)).alias("customers"))
+
+
 def rfm_scores(base: DataFrame) -> DataFrame:
     """R, F, M in 1..5 and FM = ceil((F + M) / 2)."""
     long = base.select(F.explode(F.array(

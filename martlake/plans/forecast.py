@@ -152,7 +152,7 @@ def dedupe_retried_orders(spark: SparkSession, root: str, target: str | None = N
 
     A summary (dropped rows, orders and months) is written beside the lines.
     """
-    target = (target or scratch_path(spark, "forecast", "dedupe")).rstrip("/")
+    target = (target or scratch_path(spark, "forecast", "dedupe", unique=True)).rstrip("/")
     out = fc.dedupe_retried_orders(Tables(spark, root).lines)
     dropped = out["dropped"].checkpoint(eager=True)
     out["kept"].write.mode("overwrite").parquet(f"{target}/lines")
@@ -337,7 +337,7 @@ def demand_forecast_plan(spark: SparkSession, root: str, target: str | None = No
         if missing:
             from martlake.sources.exports import MissingColumnsError
             raise MissingColumnsError(name, source_path(root, name), missing)
-    target = (target or scratch_path(spark, "forecast", "plan")).rstrip("/")
+    target = (target or scratch_path(spark, "forecast", "plan", unique=True)).rstrip("/")
     p = plan_inputs(spark, root)
     commits = fc.inventory_commitment(p["demand"], p["prices"]).checkpoint(eager=True)
     write_result(commits, f"{target}/commitments", "csv")

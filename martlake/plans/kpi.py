@@ -140,7 +140,7 @@ def kpi_scorecard(spark: SparkSession, root: str, target: str | None = None) ->
     The full tiles (quarter, value, prior, change, status and definition)
     are written as JSON under ``target``.
     """
-    target = target or scratch_path(spark, "scorecard", "raw")
+    target = target or scratch_path(spark, "scorecard", "raw", unique=True)
     return _scorecard(spark, _orders(spark, root), Tables(spark, root).returns, target)
 
 
@@ -150,5 +150,5 @@ def kpi_scorecard_deduplicated(spark: SparkSession, root: str,
     from martlake.operators.forecast import dedupe_retried_orders
     t = Tables(spark, root)
     kept = dedupe_retried_orders(t.lines)["kept"]
-    target = target or scratch_path(spark, "scorecard", "deduplicated")
+    target = target or scratch_path(spark, "scorecard", "deduplicated", unique=True)
     return _scorecard(spark, order_values(kept), t.returns, target)

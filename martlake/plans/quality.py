@@ -333,10 +333,10 @@ def quality_gate(spark: SparkSession, root: str, target: str | None = None) -> D
     scores as JSON under ``target``; returns the score row.
     """
     _header_check(spark, root)
-    target = (target or scratch_path(spark, "gate", "raw")).rstrip("/")
+    target = (target or scratch_path(spark, "gate", "raw", unique=True)).rstrip("/")
     t = Tables(spark, root)
     checks = q.gate_checks(t.lines, t.products, t.merchants, t.payments, t.returns)
-    samples = q.check_samples(t.lines, t.products, t.merchants, t.payments)
+    samples = q.check_samples(t.lines, t.products, t.merchants, t.payments, t.returns)
     with_samples = checks.join(samples, "check_name", "left").withColumn(
         "sample", F.coalesce("sample", F.array().cast("array<string>")))
     with_samples.orderBy("check_order").write.mode("overwrite").json(f"{target}/checks")
@@ -382,7 +382,7 @@ def remediation_ledger(spark: SparkSession, root: str, target: str | None = None
     mapping; by default such lines are quarantined and ledgered instead.
     Returns the ledger read back from what was written.
     """
-    target = (target or scratch_path(spark, "repair")).rstrip("/")
+    target = (target or scratch_path(spark, "repair", unique=True)).rstrip("/")
     t = Tables(spark, root)
     fixed = q.remediate(t.lines, t.products, t.merchants, t.payments, on_unmapped)
     fixed["lines"].write.mode("overwrite").parquet(f"{target}/lines")
@@ -393,9 +393,18 @@ def remediation_ledger(spark: SparkSession, root: str, target: str | None = None
 
 
 def reconcile_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Run the repair and prove from its written tables that no row was lost."""
     t = Tables(spark, root)
-    ledger = q.remediate(t.lines, t.products, t.merchants, t.payments, "quarantine")["ledger"]
-    return q.reconcile_ledger(t.lines, t.payments, ledger)
+    target = scratch_path(spark, "repair", unique=True)
+    ledger = remediation_ledger(spark, root, target)
+    return q.reconcile_ledger(t.lines, t.payments, spark.read.parquet(f"{target}/lines"),
+                              spark.read.parquet(f"{target}/payments"), ledger)
+
+
+def failing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that fails a check of the gate, for its owner to repair."""
+    t = Tables(spark, root)
+    return q.failing_rows(t.lines, t.products, t.merchants, t.payments, t.returns)
 
 
 def gate_before_after(spark: SparkSession, root: str) -> DataFrame:
@@ -519,20 +528,23 @@ def validate_fact_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evidence_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """As-received payments of flagged heaping merchants, with the source file's SHA-256.
+    """As-received payments of flagged heaping merchants, each with the SHA-256 of the file it came in.
 
     One evidence folder per flagged merchant is written under ``target``.
     """
-    target = (target or scratch_path(spark, "evidence")).rstrip("/")
+    target = (target or scratch_path(spark, "evidence", unique=True)).rstrip("/")
     t = Tables(spark, root)
-    flagged = q.flagged_merchants(t.lines, t.payments)
+    source = source_path(root, "payment_export")
+    received = spark.read.parquet(source).select(
+        "pmt_ref", "order_id", "method", "amount_reported", "paid_at", F.col("_metadata.file_path").alias("path"))
     headers = order_headers(t.lines).select("order_id", "merchant_id")
-    snap = (t.payments.join(headers, "order_id", "inner")
-            .join(flagged, "merchant_id", "left_semi"))
-    sha = file_sha256(spark, source_path(root, "payment_export")).select("source_sha256")
-    out = snap.crossJoin(F.broadcast(sha)).select(
-        "pmt_ref", "order_id", "method", "amount_reported", "paid_at", "merchant_id",
-        "source_sha256")
+    flagged = q.flagged_merchants(t.lines, t.payments)
+    snap = received.join(headers, "order_id").join(flagged, "merchant_id", "left_semi")
+    # Both sides name files by URI, but one may write file:/ and the other file:///.
+    same = F.regexp_replace("path", "^file:/+", "file:/")
+    sums = file_sha256(spark, source).withColumn("path", same)
+    out = snap.withColumn("path", same).join(sums, "path").select(
+        "pmt_ref", "order_id", "method", "amount_reported", "paid_at", "merchant_id", "source_sha256")
     out.write.mode("overwrite").partitionBy("merchant_id").option("header", True).csv(target)
     return out
 
@@ -540,7 +552,7 @@ def evidence_snapshot(spark: SparkSession, root: str, target: str | None = None)
 def export_results(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the ledger as CSV and the gate checks and scorecard as JSON; count rows."""
     from martlake.plans.kpi import kpi_scorecard
-    target = (target or scratch_path(spark, "exports")).rstrip("/")
+    target = (target or scratch_path(spark, "exports", unique=True)).rstrip("/")
     t = Tables(spark, root)
     ledger = q.remediate(t.lines, t.products, t.merchants, t.payments, "quarantine")["ledger"]
     checks = q.gate_checks(t.lines, t.products, t.merchants, t.payments, t.returns)

@@ -52,6 +52,18 @@ segs AS (SELECT *, CASE
 
 RFM_BASE_SQL = "WITH " + RFM_CTE + " SELECT * FROM base"
 
+RFM_HISTOGRAMS_SQL = "WITH " + RFM_CTE + """,
+v AS (UNPIVOT (SELECT recency_days::DOUBLE AS recency_days, frequency::DOUBLE AS frequency, monetary FROM base)
+      ON recency_days, frequency, monetary INTO NAME measure VALUE v),
+r AS (SELECT measure, min(v) - if(min(v) = max(v), 0.5, 0) AS lo, max(v) + if(min(v) = max(v), 0.5, 0) AS hi
+      FROM v GROUP BY 1),
+c AS (SELECT measure, least(40, 1 + floor(40 * (v - lo) / (hi - lo))) AS bin, count(*) AS n
+      FROM v JOIN r USING (measure) GROUP BY ALL),
+b AS (SELECT *, CAST(unnest(range(1, 41)) AS INT) AS bin FROM r)
+SELECT measure, b.bin, lo + (b.bin - 1) * (hi - lo) / 40 AS lower, lo + b.bin * (hi - lo) / 40 AS upper,
+       coalesce(n, 0) AS customers FROM b LEFT JOIN c USING (measure, bin)
+"""
+
 RFM_SCORES_SQL = "WITH " + RFM_CTE + """
 SELECT customer_id, r_score, f_score, m_score, fm_score FROM seg
 """
@@ -165,3 +177,9 @@ def retention_priorities(spark: SparkSession, root: str) -> DataFrame:
     base = r.rfm_base(orders)
     segments = r.rfm_segments(r.rfm_scores(base))
     return r.retention_priorities(segments, base, orders, t.returns, t.lines, t.promos)
+
+
+def rfm_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """How recency, frequency and spend are spread over customers."""
+    base = r.rfm_base(order_values(Tables(spark, root).lines)).checkpoint()
+    return r.measure_histograms(base, ("recency_days", "frequency", "monetary"))

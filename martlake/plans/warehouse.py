@@ -266,7 +266,7 @@ def raw_vs_modeled(spark: SparkSession, root: str) -> DataFrame:
 
 def write_order_lake(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stage all raw lines into a y/m partitioned Parquet lake; reruns replace partitions."""
-    target = target or scratch_path(spark, "lake", "order_lines")
+    target = target or scratch_path(spark, "lake", "order_lines", unique=True)
     return _write_lake(Tables(spark, root).lines, "order_ts_utc", target)
 
 
@@ -285,7 +285,7 @@ def build_star_schema(spark: SparkSession, root: str, target: str | None = None,
     rule fail the job only when ``strict`` rules are requested by the caller
     of :func:`martlake.plans.quality.validate_fact_contract`.
     """
-    target = (target or scratch_path(spark, "star")).rstrip("/")
+    target = (target or scratch_path(spark, "star", unique=True)).rstrip("/")
     ingest_raw_exports(spark, root).collect()
     t = Tables(spark, root)
     xw = wh.customer_crosswalk(t.lines)

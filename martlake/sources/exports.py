@@ -37,6 +37,8 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
                    ("return_ts", "TIMESTAMP_NTZ")],
     "promo_enrollment": [("enrollment_id", "STRING"), ("customer_id", "STRING"),
                          ("campaign_code", "STRING"), ("enrolled_at", "TIMESTAMP_NTZ")],
+    "order_status_log": [("change_id", "BIGINT"), ("order_id", "STRING"), ("status", "STRING"),
+                         ("changed_at", "TIMESTAMP_NTZ"), ("exported_at", "TIMESTAMP_NTZ")],
     "estate_tables": [("schema_name", "STRING"), ("physical_name", "STRING"),
                       ("logical_id", "STRING"), ("logical_name", "STRING"), ("domain", "STRING"),
                       ("n_columns", "BIGINT")],

@@ -11,12 +11,13 @@ def write_order_lake(lines: DataFrame, ts: str, path: str) -> DataFrame:
 
     Dynamic partition overwrite replaces exactly the partitions this input
     touches, so a rerun over the same input leaves the same contents and
-    never doubles rows; other months already in the lake are kept.  The
-    shuffle on (y, m) makes each partition folder receive few, large files.
+    never doubles rows; other months already in the lake are kept.  Rows are
+    rebalanced on (y, m): small months get one file each, and a large month is
+    split over several tasks.
     Returns rows per written partition, read back from the lake.
     """
     staged = lines.withColumns({"y": F.year(ts).cast("int"), "m": F.month(ts).cast("int")})
-    (staged.repartition("y", "m").write.mode("overwrite")
+    (staged.hint("rebalance", "y", "m").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("y", "m").parquet(path))
     touched = staged.select("y", "m").distinct()

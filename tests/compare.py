@@ -39,6 +39,8 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bool):

@@ -99,6 +99,7 @@ def test_merge_late_lines_keeps_one_row_per_line(spark, odd):
 
 def _land(folder, name, pdf):
     os.makedirs(folder, exist_ok=True)
+    pdf = pdf.astype({c: "datetime64[us]" for c in pdf.select_dtypes("datetime").columns})
     pdf.to_parquet(os.path.join(folder, name), index=False)
 
 
@@ -141,10 +142,96 @@ def test_stream_daily_revenue_corrects_with_late_lines(spark):
 
 
 def test_scorecard_agrees_with_the_single_kpis(spark, sf001):
-    card = kpi.kpi_scorecard(spark, sf001).collect()
-    gmv = kpi.kpi_gmv(spark, sf001).orderBy(F.col("quarter").desc()).limit(2).collect()
-    assert any(r["value"] == pytest.approx(gmv[0]["gmv"]) and
-               r["prior"] == pytest.approx(gmv[1]["gmv"]) for r in card)
+    card = {r["metric"]: r for r in kpi.kpi_scorecard(spark, sf001).collect()}
+    sources = {"gmv": kpi.kpi_gmv, "net_revenue": kpi.kpi_net_revenue, "orders": kpi.kpi_orders_and_buyers,
+               "active_buyers": kpi.kpi_orders_and_buyers, "aov": kpi.kpi_aov,
+               "return_rate_pct": kpi.kpi_return_rate, "repeat_pct": kpi.kpi_repeat_rate,
+               "top10_pct": kpi.kpi_merchant_concentration}
+    assert set(card) == set(sources)
+    for metric, job in sources.items():
+        column = job(spark, sf001).select("quarter", metric).distinct().orderBy(F.col("quarter").desc()).take(2)
+        assert (card[metric]["value"], card[metric]["prior"]) == pytest.approx((column[0][metric], column[1][metric]))
+
+
+def test_scorecard_covers_a_last_quarter_without_deliveries(spark):
+    from martlake.operators.kpi import kpi_scorecard
+    orders = spark.sql("""SELECT * FROM VALUES
+        ('o1', TIMESTAMP_NTZ '2026-02-01 00:00:00', 'c1', 'm1', 'delivered', 1L, 1L, 10.0D),
+        ('o2', TIMESTAMP_NTZ '2026-05-01 00:00:00', 'c1', 'm1', 'shipped', 1L, 1L, 20.0D)
+        AS t(order_id, order_ts, customer_id, merchant_id, status, lines, units, value)""")
+    returns = spark.createDataFrame([], schema_of("return_log"))
+    gmv = kpi_scorecard(orders, returns).where("metric = 'gmv'").first()
+    assert str(gmv["quarter"]) == "2026-04-01" and gmv["prior"] == 10.0 and not gmv["value"]
+
+
+def test_a_row_lost_by_the_repair_unbalances_the_ledger(spark):
+    from martlake.operators.quality import reconcile_ledger
+    lines = spark.range(1, 5).withColumnRenamed("id", "txn_id")
+    pays = spark.sql("SELECT * FROM VALUES ('p1'), ('p2') AS t(pmt_ref)")
+    ledger = spark.sql("SELECT 'lines' AS table_name, '4' AS row_id, 'quarantined' AS action")
+
+    def balanced(loaded):
+        return {r["table_name"]: r["balanced"] for r in reconcile_ledger(lines, pays, loaded, pays, ledger).collect()}
+
+    assert balanced(lines.where("txn_id < 4")) == {"lines": True, "payments": True}
+    assert balanced(lines.where("txn_id < 3")) == {"lines": False, "payments": True}
+
+
+def test_failing_rows_add_up_to_the_checks_and_every_failing_check_has_samples(spark, odd):
+    from martlake.operators import quality as q
+    from martlake.sources.exports import Tables
+    t = Tables(spark, odd)
+    tables = (t.lines, t.products, t.merchants, t.payments, t.returns)
+    failed = {r["check_name"]: r["rows_failed"] for r in q.gate_checks(*tables).where("rows_failed > 0").collect()}
+    rows = quality.failing_rows(spark, odd)
+    assert {r[0]: r[1] for r in rows.groupBy("check_name").agg(F.sum("copies")).collect()} == failed
+    assert rows.count() == rows.select("check_name", "row_id").distinct().count()
+    samples = {r["check_name"]: len(r["sample"]) for r in q.check_samples(*tables).collect()}
+    assert samples == {name: min(5, n) for name, n in failed.items()}
+
+
+def test_evidence_keeps_each_payment_once_with_the_hash_of_its_own_file(spark):
+    import hashlib
+    root = tempfile.mkdtemp(prefix="evidence-")
+    spark.createDataFrame(_frame([_txn(i, "2026-01-01 11:00", f"o{i}") for i in range(40)]),
+                          schema_of("raw_transactions")).write.parquet(f"{root}/raw_transactions.parquet")
+    hashes = {}
+    for part in range(2):
+        rows = [{"pmt_ref": f"p{i}", "order_id": f"o{i}", "method": "card", "amount_reported": 200.0,
+                 "paid_at": pd.Timestamp("2026-01-02")} for i in range(part * 20, part * 20 + 20)]
+        _land(f"{root}/payment_export.parquet", f"{part}.parquet", pd.DataFrame(rows))
+        with open(f"{root}/payment_export.parquet/{part}.parquet", "rb") as fh:
+            hashes[part] = hashlib.sha256(fh.read()).hexdigest()
+    got = quality.evidence_snapshot(spark, root).collect()
+    assert sorted(r["pmt_ref"] for r in got) == sorted(f"p{i}" for i in range(40))
+    assert all(r["source_sha256"] == hashes[int(r["pmt_ref"][1:]) // 20] for r in got)
+
+
+def test_superset_ddl_is_accepted_by_spark(spark):
+    from martlake.operators.estate import superset_ddl
+    types = ["DATETIME", "BIT", "NVARCHAR(20)", "NUMERIC(10,2)", "DECIMAL(5, 1)", "INT", "STRING"]
+    rows = [("t1", i, f"c{i}", t) for i, t in enumerate(types)]
+    ddl = superset_ddl(spark.createDataFrame(rows, "logical_id STRING, position INT, column_name STRING, "
+                                                   "target_type STRING")).first()["ddl"]
+    parsed = spark._jsparkSession.sessionState().sqlParser().parseTableSchema(ddl[ddl.index("(") + 1:-1])
+    assert parsed.simpleString() == ("struct<c0:timestamp,c1:boolean,c2:string,c3:decimal(10,2),"
+                                     "c4:decimal(5,1),c5:int,c6:string>")
+
+
+def test_status_history_takes_late_entries_copies_and_restarts(spark):
+    base = tempfile.mkdtemp(prefix="status-")
+    def entries(*rows):
+        return pd.DataFrame([{"change_id": i, "order_id": "o1", "status": s, "changed_at": pd.Timestamp(at),
+                              "exported_at": pd.Timestamp("2026-02-01")} for i, s, at in rows])
+
+    _land(f"{base}/in", "a.parquet", entries((1, "paid", "2026-01-01"), (4, " Returned", "2026-01-09")))
+    first = st.stream_order_status_changes(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt").first()
+    assert first["changes"] == 2 and not first["returned_after_delivery"]
+    _land(f"{base}/in", "b.parquet", entries((4, " Returned", "2026-01-09"), (3, "delivered", "2026-01-05"),
+                                             (2, "paid", "2026-01-02")))
+    row = st.stream_order_status_changes(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt").collect()
+    assert len(row) == 1 and row[0]["returned_after_delivery"]
+    assert [h["status"] for h in row[0]["history"]] == ["paid", "delivered", "returned"]
 
 
 def test_repaired_gate_scores_follow_the_after_rates(spark, sf0001):
