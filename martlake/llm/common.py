@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from martlake.session import scratch_path
 
 BROADCAST_ROWS = 1_000_000
+ONE_TASK_EDGES = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -91,20 +93,36 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield pa.Table.from_batches(held)
 
 
-def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+def _join_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, root) of a graph whose edges a, b all reach this one task."""
+    edges = pa.Table.from_batches(list(batches), schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    nodes, at = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+    a, b = at[:len(edges)], at[len(edges):]
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[root])], names=["node", "root"])
+
+
+def components(edges: DataFrame, a: str = "a", b: str = "b", one_task: int = ONE_TASK_EDGES) -> DataFrame:
     """Connected components of an undirected graph: (node, root), one row per node that has an edge.
 
     Every round each node joins its smallest neighbour, and the edges are
-    carried over to the joined nodes, until no edge is left.  The first round
-    takes the smallest id, so a star around its smallest node is done at once;
-    the next ones order the nodes by a new hash each, so long chains shrink by
-    a constant share.  Nothing is collected but the number of edges left.
+    carried over to the joined nodes.  The first round takes the smallest id, so
+    a star around its smallest node is done at once; the next ones order the
+    nodes by a new hash each, so long chains shrink by a constant share.  Once
+    at most ``one_task`` edges are left, one task joins their nodes, which saves
+    the many rounds that a few long chains would take.
     """
-    live = stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
+    live = stored(edges.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b"))
                   .where("a != b").distinct())
     roots = live.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
     step = 0
-    while not live.isEmpty():
+    while live.count() > one_task:
         rank = F.struct((F.lit(0) if step == 0 else F.xxhash64(F.lit(step), "to")).alias("h"), F.col("to").alias("id"))
         own = F.struct((F.lit(0) if step == 0 else F.xxhash64(F.lit(step), "node")).alias("h"), F.col("node").alias("id"))
         both = live.select(F.explode(F.array(
@@ -119,4 +137,8 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
                       .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
                       .where("a != b").distinct())
         step += 1
-    return roots
+    rest = live.coalesce(1).mapInArrow(_join_nodes, "node long, root long")
+    if step == 0:
+        return stored(rest)
+    return stored(roots.join(rest.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left")
+                  .select("node", F.coalesce("to", "root").alias("root")))

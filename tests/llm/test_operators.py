@@ -207,3 +207,20 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert said == {(1, "ann"): ["Hi" + end, "Bye" + end], (1, "bob"): ["Hello Ann" + end], (1, "cy"): [end],
                     (2, "unknown"): ["Alone" + end]}
     assert views.where("conv_id = 1").agg(F.sum("n_turns")).first()[0] == 15
+
+
+@pytest.mark.parametrize("one_task", [0, 5, 1000])
+def test_components_of_chains_stars_and_loops(spark, one_task):
+    from martlake.llm.common import components
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(200, 230)]
+    edges = spark.createDataFrame(chain + star + [(3, 3), (60, 50), (50, 60), (-4, 60)], "a long, b long")
+    groups: dict[int, set[int]] = {}
+    for node, root in components(edges, one_task=one_task).collect():
+        groups.setdefault(root, set()).add(node)
+    assert sorted(map(sorted, groups.values())) == [[-4, 50, 60], [7, *range(200, 230)], list(range(100, 141))]
+
+
+def test_components_of_no_edges(spark):
+    from martlake.llm.common import components
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
