@@ -25,6 +25,8 @@ PARTS = BITS // 8
 SAMPLE_ROWS = 10_000
 ROTATION_STEPS = 20
 CANDIDATES = 100
+TRIED_QUERIES = 256
+COVERED = 0.99
 BLOCK_ROWS = 8192
 QUERY_ROWS = 4096
 LEAST_BLOCKS = 64
@@ -95,8 +97,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, candidates: int = CANDIDA
     ignored.  Returns query_id, rank (from 1), vec_id and score, the inner
     product in double precision; ties go to the smaller vec_id.
 
-    The radius is set on a sample of at most ``sample_rows`` vectors so that about
-    ``candidates`` x k codes lie within it; a query with fewer than k finds is
+    The radius covers ``COVERED`` of the true neighbours of ``TRIED_QUERIES`` queries,
+    which are first searched among all rows without the index, and at least about
+    ``candidates`` x k codes, by a sample of at most ``sample_rows`` vectors.  So
+    recall doesn't fall as the table grows.  A query with fewer than k finds is
     searched again without a radius, so every query gets k rows if there are
     as many.  Vectors that are null, empty, all zero, of another length than
     most, or that hold a null or non-finite number take no part.  Copies of a
@@ -122,17 +126,22 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, candidates: int = CANDIDA
     radius = int(np.quantile(apart, share)) if share < 1 else BITS
 
     blocks = max(-(-total // BLOCK_ROWS), min(LEAST_BLOCKS, -(-total // 128)))
+    if radius < BITS:
+        tried = stored(rows.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIED_QUERIES))
+        apart = _search(rows, tried, blocks, rotations, longest, BITS, k).select("apart").toArrow()["apart"].to_numpy()
+        radius = max(radius, int(np.quantile(apart, COVERED, method="higher")) if len(apart) else 0)
     found = stored(_search(rows, rows.where("is_query"), blocks, rotations, longest, radius, k))
     full = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1)).select(F.col("query_id").alias("vec_id"))
     short = stored(rows.where("is_query").join(full, "vec_id", "left_anti"))
     if not short.isEmpty():
         found = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(
             _search(rows, short, blocks, rotations, longest, BITS, k))
-    return found
+    return found.drop("apart")
 
 
 def _search(rows: DataFrame, queries: DataFrame, blocks: int, rotations: np.ndarray, longest: float, radius: int,
             k: int) -> DataFrame:
+    """The k best rows within the radius of each query, and in how many bits (apart) their codes differ."""
     groups = max(1, -(-queries.count() // QUERY_ROWS))
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -147,22 +156,21 @@ def _search(rows: DataFrame, queries: DataFrame, blocks: int, rotations: np.ndar
             q_codes, x_codes = codes(lift(q, None), rotations), codes(lift(x, longest), rotations)
             for at in range(0, len(q), 64):
                 part = slice(at, at + 64)
-                near = probe(x_codes, q_codes[part], radius)
-                near &= np.bitwise_count(q_codes[part].view(np.uint64)[:, None] ^ x_codes.view(np.uint64)[None]).sum(
-                    2) <= radius
+                apart = np.bitwise_count(q_codes[part].view(np.uint64)[:, None] ^ x_codes.view(np.uint64)[None]).sum(2)
+                near = probe(x_codes, q_codes[part], radius) & (apart <= radius)
                 near &= q_ids[part][:, None] != x_ids[None, :]
                 a, b = np.nonzero(near)
                 score = np.einsum("ij,ij->i", q[part][a], x[b])
                 order = np.lexsort([x_ids[b], -score, a])
                 a, b, score = a[order], b[order], score[order]
                 best = np.arange(len(a)) - np.searchsorted(a, a) < k
-                out.append((q_ids[part][a[best]], x_ids[b[best]], score[best]))
-        ids, others, scores = (np.concatenate(c) for c in zip(*out, strict=True)) if out else ([], [], [])
+                out.append((q_ids[part][a[best]], x_ids[b[best]], score[best], apart[a[best], b[best]]))
+        ids, others, scores, bits = (np.concatenate(c) for c in zip(*out, strict=True)) if out else ([], [], [], [])
         return pa.table({"query_id": pa.array(ids, pa.int64()), "vec_id": pa.array(others, pa.int64()),
-                         "score": pa.array(scores, pa.float64())})
+                         "score": pa.array(scores, pa.float64()), "apart": pa.array(bits, pa.int32())})
 
     found = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(
-        search, "query_id long, vec_id long, score double")
+        search, "query_id long, vec_id long, score double, apart int")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .select("query_id", "rank", "vec_id", "score", "apart"))

@@ -90,6 +90,20 @@ def test_nearest_is_close_to_brute_force_and_skips_unusable_vectors(spark):
     assert nearest.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_finds_most_neighbours_where_few_codes_are_asked_for(spark):
+    rng = np.random.default_rng(8)
+    points = rng.standard_normal((6000, 64))
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in nearest.nearest(frame, F.col("vec_id") % 15 == 0, k=10, candidates=5).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, 6000, 15):
+        order = np.argsort(-(points @ points[q]))
+        hits += len(found[q] & set(order[order != q][:10].tolist()))
+    assert hits >= 0.95 * 4000
+
+
 def test_shards_are_even_whole_and_keep_copies_together(spark, rows):
     docs = spark.createDataFrame([(i, *r[1:]) for i, r in enumerate(rows * 10)], DOCS)
     length = {"length": F.length("text")}
