@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.llm.common import beside_texts, components, short_lived, stored, whole_groups
@@ -106,6 +106,11 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(counted.select("shingle").toArrow()["shingle"].to_numpy().astype(np.int64).view(np.uint64))
 
 
+def _row_key() -> Column:
+    """Hash of a row's doc_id and text; never null, and the same for rows that repeat both."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def _cut_documents(width: int, percent: int, frequent: np.ndarray):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,9 +139,9 @@ def _cut_documents(width: int, percent: int, frequent: np.ndarray):
                 shared = hub != who
                 near = np.unique(np.stack([who[shared], hub[shared]], 1), axis=0)
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], pa.array(sizes), pa.array(ids), _lists(keys[at], who[at], len(sets)),
+                    part["doc_id"], part["row_key"], pa.array(sizes), pa.array(ids), _lists(keys[at], who[at], len(sets)),
                     _lists(ids[near[:, 1]], near[:, 0], len(sets))],
-                    names=["doc_id", "n_shingles", "set_id", "keys", "near"])
+                    names=["doc_id", "row_key", "n_shingles", "set_id", "keys", "near"])
     return cut
 
 
@@ -157,8 +162,15 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingles(width: int):
+    """Shingles of each set, once per task however many of its rows repeat the text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
+            new = []
+            for i in batch["set_id"].to_pylist():
+                new.append(i not in seen)
+                seen.add(i)
+            batch = batch.filter(pa.array(new, pa.bool_()))
             for first, stop, _, _ in text_slices(batch["text"]):
                 part = batch.slice(first, stop - first)
                 sets = list(shingle_sets(part["text"], width))
@@ -241,25 +253,35 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     takes the component of its text; an empty table gives an empty result.
     Sets are compared by 64-bit hashes of their shingles.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _similar_rows(docs, width, percent).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def _similar_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The result of ``similarity_components`` with each row's row_key and root, which names its component.
+
+    Two components can have the same smallest doc_id if it is repeated, but not the same root.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _row_key().alias("row_key"))
     segments = docs.mapInArrow(_cut_documents(width, percent, frequent_shingles(docs, width)),
-                               "doc_id long, n_shingles long, set_id long, keys array<long>, near array<long>")
+                               "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>, near array<long>")
     with short_lived(segments) as segments:
-        cut = stored(segments.select("doc_id", "n_shingles", "set_id"))
+        cut = stored(segments.select("doc_id", "row_key", "n_shingles", "set_id"))
         stars = (segments.select("set_id", F.explode("keys").alias("key"))
                  .repartition("key").sortWithinPartitions("key").mapInArrow(_stars, "a long, b long"))
         near = segments.select(F.explode("near").alias("a"), F.col("set_id").alias("b"))
         candidates = stored(stars.union(near).distinct())
     sets = (cut.where("n_shingles > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
+            .agg(F.min("doc_id").alias("doc_id"),
+                 F.coalesce(F.min(F.when(F.col("doc_id").isNotNull(), F.col("row_key"))), F.min("row_key")).alias("row_key"),
+                 F.count(F.lit(1)).alias("copies"),
                  F.max("n_shingles").alias("n_shingles")))
     clusters = components(candidates).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
 
     members = clusters.join(sets, "set_id")
     blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = stored(members.join(blocks, "cluster").select("doc_id", "set_id", "cluster", "copies", "blocks"))
-    shingles = docs.join(beside_texts(members), "doc_id").select("text", "set_id", "cluster", "copies", "blocks").mapInArrow(
+    members = stored(members.join(blocks, "cluster").select("row_key", "set_id", "cluster", "copies", "blocks"))
+    shingles = docs.join(beside_texts(members), "row_key").select("text", "set_id", "cluster", "copies", "blocks").mapInArrow(
         _shingles(width), "cluster long, set_id long, copies long, blocks int, shingles array<long>")
     dealt = (shingles.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -274,10 +296,10 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
               .select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"),
                       (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     lowest = joined.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    joined = joined.join(lowest, "root").select("set_id", "component_id", "n_links")
-    return (cut.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+    joined = joined.join(lowest, "root").select("set_id", "root", "component_id", "n_links")
+    return (cut.select("doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
             .join(joined, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+            .select("doc_id", "row_key", "root", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 

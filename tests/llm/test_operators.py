@@ -70,6 +70,15 @@ def test_similarity_join_finds_the_links_of_all_pairs(spark, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in root if root[i] == i}
 
 
+def test_similarity_join_links_through_a_text_without_doc_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([f"x{i}" for i in range(n)] + words[n:]) for n in (0, 4, 8)]
+    docs = spark.createDataFrame([(1, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2])],
+                                 "doc_id long, text string")
+    found = similarity_join.similarity_components(docs, 1, 90).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.n_links) for r in found) == [(0, 1, 3), (0, 1, 3), (1, 1, 2), (3, 1, 2)]
+
+
 def test_nearest_is_close_to_brute_force_and_skips_unusable_vectors(spark):
     rng = np.random.default_rng(5)
     points = rng.standard_normal((1200, 16)) * rng.uniform(0.5, 2, (1200, 1))
