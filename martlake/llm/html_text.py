@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var".split())
-DROPPED = set("head script style noscript template nav footer aside form button select textarea iframe object svg "
+DROPPED = set("head script style noscript template nav footer aside button select textarea iframe object svg "
               "canvas dialog menu audio video map".split())
 ARTICLE = {"article", "main"}
 PARAGRAPH_ENDS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -27,12 +27,15 @@ SIDE_PART = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent"
     r"|notices?|alert|popup|modal|comments?|disqus|replies|shar(?:e|ing)|social|related|recommend\w*|newsletter"
     r"|subscri\w*|login|widget|pagination|pager|toolbar|masthead)(?:$|[\s_-])", re.IGNORECASE)
+DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 
 COMMAS = re.compile("[,،、，]")
 MOST_LENGTH_POINTS = 3
 NEIGHBOUR_SHARE = 0.2
 NEIGHBOUR_LENGTH = 80
 NEIGHBOUR_LINKS = 0.25
+OUTSIDE_WRAPPER = 0.3
+OUTSIDE_DISCUSSION = 0.1
 
 
 class _Page(HTMLParser):
@@ -41,6 +44,8 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.dropped = [-1], [""], [False]
+        self.marked = [0.0]
+        self.articles: list[int] = []
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.pieces: list[str] = []
@@ -60,8 +65,9 @@ class _Page(HTMLParser):
             self.links = 1
         if tag in INLINE and not attrs or tag in VOID - {"hr"} or tag == "a":
             return
-        side = self._is_side_part(tag, dict(attrs))
-        if tag in INLINE and not side:
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        dropped, marked = self._is_dropped(tag, dict(attrs)), self._mark(tag, names)
+        if tag in INLINE and not dropped and not marked:
             return
         self.end_block()
         if tag == "hr":
@@ -72,20 +78,29 @@ class _Page(HTMLParser):
             self.open.pop()
         self.parents.append(self.open[-1])
         self.tags.append(tag)
-        self.dropped.append(self.dropped[self.open[-1]] or side)
+        self.dropped.append(self.dropped[self.open[-1]] or dropped)
+        self.marked.append(marked)
         self.open.append(len(self.tags) - 1)
+        if tag in ARTICLE and not DISCUSSION.search(names):
+            self.articles.append(self.open[-1])
 
-    def _is_side_part(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _mark(self, tag: str, names: str) -> float:
+        """0, or for a possible side part: the share of its points that text outside it has at most if it is none."""
+        if tag in ARTICLE or tag in ("html", "body"):
+            return 0.0
+        if names and DISCUSSION.search(names):
+            return OUTSIDE_DISCUSSION
+        return OUTSIDE_WRAPPER if tag == "form" or names and SIDE_PART.search(names) else 0.0
+
+    def _is_dropped(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in DROPPED:
             return True
         if tag in ARTICLE or tag in ("html", "body"):
             return False
         if tag == "header":
             return not any(self.tags[k] in ARTICLE for k in self.open)
-        names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
-        hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (
+        return "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (
             attrs.get("style") or "").replace(" ", "")
-        return hidden or bool(names and SIDE_PART.search(names))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -107,6 +122,52 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _points(text: str) -> float:
+    return 1 + len(COMMAS.findall(text)) + min(len(text) / 100, MOST_LENGTH_POINTS)
+
+
+def _drop_side_parts(page: _Page, worth: list[float]) -> None:
+    """Drop the marked elements and their texts, but not those that wrap the article.
+
+    A wrapper holds the page's only article or main element, or nearly all points.
+    Wrappers are opened from the outside in, the ones with most points first.
+    """
+    if not any(page.marked):
+        return
+    count = len(page.tags)
+    holder, direct, own = [0] * count, [0.0] * count, [0.0] * count
+    for k in range(1, count):
+        holder[k] = k if page.marked[k] else holder[page.parents[k]]
+    for (node, text, in_links), points in zip(page.blocks, worth, strict=True):
+        direct[node] += points * (1 - in_links / len(text))
+    total = list(direct)
+    for k in range(count - 1, 0, -1):
+        total[page.parents[k]] += total[k]
+    opened = {0}
+    full = {k for k in page.articles if total[k] > 0}
+    if full and all(holder[k] for k in full):
+        k = holder[max(sorted(full), key=lambda k: total[k])]
+        while k:
+            opened.add(k)
+            k = holder[page.parents[k]]
+    within = [not full] * count
+    for k in range(count):
+        within[k] = within[k] or k in full or k > 0 and within[page.parents[k]]
+        own[holder[k]] += direct[k] if within[k] else 0
+    outside = sum(own[k] for k in opened)
+    closed = [k for k in range(1, count) if page.marked[k] and within[k]]
+    while True:
+        next_ = max((k for k in closed if k not in opened and holder[page.parents[k]] in opened),
+                    key=lambda k: (page.marked[k], total[k]), default=0)
+        if not next_ or outside >= page.marked[next_] * total[next_]:
+            break
+        opened.add(next_)
+        outside += own[next_]
+    for k in range(1, count):
+        page.dropped[k] = page.dropped[page.parents[k]] or page.dropped[k] or bool(page.marked[k]) and k not in opened
+    page.blocks = [b for b in page.blocks if not page.dropped[b[0]]]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, two line feeds between them."""
     if not html:
@@ -117,9 +178,10 @@ def main_text(html: str | None) -> str:
     page.end_block()
     count = len(page.tags)
     points, length, linked = [0.0] * count, [0] * count, [0] * count
+    _drop_side_parts(page, [_points(text) for _, text, _ in page.blocks])
     for node, text, in_links in page.blocks:
         holder = page.parents[node] if page.tags[node] in PARAGRAPH_ENDS | {"li", "pre", "blockquote"} else node
-        worth = 1 + len(COMMAS.findall(text)) + min(len(text) / 100, MOST_LENGTH_POINTS)
+        worth = _points(text)
         level = 0
         while node >= 0:
             length[node] += len(text)

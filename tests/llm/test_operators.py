@@ -183,6 +183,19 @@ def test_page_text_is_the_article_alone():
     assert [html_text.main_text(x) for x in (None, "", "<script>x</script>", "plain <b>text")] == ["", "", "", "plain text"]
 
 
+def test_page_text_survives_wrappers_named_after_side_parts():
+    body = "<p>A first, long enough paragraph, with commas.</p><p>And a second one, as long as the first.</p>"
+    text = "A first, long enough paragraph, with commas.\n\nAnd a second one, as long as the first."
+    side = ('<div class="sidebar"><p>Read, this, too.</p></div><div id="comments"><article class="comment">'
+            "<p>I, too, think, that, this, is, long, and, say, so.</p></article></div>")
+    for wrapper in ('<div class="site has-sidebar">{}</div>', '<div class="post with-comments">{}</div>', "<form>{}</form>",
+                    '<form id="page"><div class="site has-sidebar">{}</div></form>'):
+        for holder in ("<article>{}</article>", "<div>{}</div>"):
+            page = "<body><nav>Home</nav>" + wrapper.format(holder.format(body) + side) + "<div>Imprint</div></body>"
+            assert html_text.main_text(page) == text
+    assert html_text.main_text('<main><div class="has-sidebar">' + body + side + "</div></main>") == text
+
+
 def test_toxicity_is_learned_and_graded(spark):
     rng = random.Random(4)
     rows = []
