@@ -3,7 +3,7 @@
 Every paragraph gives points for its length and commas to the element that holds
 it, half of them to the next one up, and less to those above.  An element's
 points are discounted by the share of its text that lies in links.  The best
-element is the article; neighbours that score well too are kept with it.
+element is the article; its neighbours are kept with it unless they are mostly links.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|replies)(?:$|[\s_-])", re.
 COMMAS = re.compile("[,،、，]")
 MOST_LENGTH_POINTS = 3
 NEIGHBOUR_SHARE = 0.2
-NEIGHBOUR_LENGTH = 80
 NEIGHBOUR_LINKS = 0.25
 OUTSIDE_WRAPPER = 0.3
 OUTSIDE_DISCUSSION = 0.1
@@ -204,13 +203,14 @@ def main_text(html: str | None) -> str:
     if page.tags[best] not in ARTICLE:
         for k in range(1, count):
             if page.parents[k] == page.parents[best] and not page.dropped[k] and (
-                    score[k] >= NEIGHBOUR_SHARE * score[best] or page.tags[k] in PARAGRAPH_ENDS
-                    and length[k] >= NEIGHBOUR_LENGTH and density[k] < NEIGHBOUR_LINKS):
+                    score[k] >= NEIGHBOUR_SHARE * score[best] or density[k] < NEIGHBOUR_LINKS):
                 kept.add(k)
     inside = [False] * count
     for k in range(count):
         inside[k] = k in kept or (k > 0 and inside[page.parents[k]])
-    return "\n\n".join(text for node, text, _ in page.blocks if inside[node])
+    beside = page.parents[best] if page.tags[best] not in ARTICLE else -1
+    return "\n\n".join(text for node, text, in_links in page.blocks
+                       if inside[node] or node == beside and in_links < NEIGHBOUR_LINKS * len(text))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -196,6 +196,14 @@ def test_page_text_survives_wrappers_named_after_side_parts():
     assert html_text.main_text('<main><div class="has-sidebar">' + body + side + "</div></main>") == text
 
 
+def test_page_text_has_short_titles_and_ends_beside_the_article():
+    long = "A long text, with commas, that, scores, best. " * 9
+    page = ('<div><h1>Title</h1>Loose words.<div><p>{0}</p><p>{0}</p></div><section><p>Short part.</p></section><p>Short end.</p>'
+            '<div><a href="x">More of this</a></div><div class="related"><p>Other page</p></div></div>').format(long)
+    assert html_text.main_text(page).split("\n\n") == [
+        "Title", "Loose words.", long.strip(), long.strip(), "Short part.", "Short end."]
+
+
 def test_toxicity_is_learned_and_graded(spark):
     rng = random.Random(4)
     rows = []
