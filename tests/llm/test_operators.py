@@ -253,6 +253,19 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert views.where("conv_id = 1").agg(F.sum("n_turns")).first()[0] == 15
 
 
+def test_every_part_of_a_long_chat_starts_with_its_system_turns(spark):
+    # An invented chat of 150 turns with a second system turn in its second part.
+    turns = [(1, i, "system" if i in (0, 70) else ("ann", "bob")[i % 2], f"turn {i}") for i in range(150)]
+    views = chat.rotate_speakers(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    first, second = (f"{chat.OPEN}system\nturn {i}{chat.CLOSE}" for i in (0, 70))
+    found = views.where("speaker = 'ann'").orderBy("part").collect()
+    assert [r.n_turns for r in found] == [64, 64, 22]
+    assert [r.text.count(chat.OPEN) for r in found] == [64, 65, 24]
+    assert all(r.text.startswith(first) for r in found) and found[2].text.startswith(first + second)
+    said = [r.text[s.begin:s.end] for r in found for s in r.trained]
+    assert said == [f"turn {i}{chat.CLOSE}" for i in range(0, 150, 2) if i not in (0, 70)]
+
+
 @pytest.mark.parametrize("one_task", [0, 5, 1000])
 def test_components_of_chains_stars_and_loops(spark, one_task):
     from martlake.llm.common import components
