@@ -73,8 +73,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int
     its own.  Equal rows are documents of their own, and ties are broken by a
     hash of doc_id, so reruns agree.  An empty table gives an empty result.
     """
+    return _choose_copies(docs, weights, cap, [])
+
+
+def _choose_copies(docs: DataFrame, weights: tuple[int, ...], cap: int, keys: list[str]) -> DataFrame:
+    """The result of ``mix_sources`` with the columns ``keys`` of docs, which also break ties between equal doc_ids."""
     size = F.size(F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD), F.lit(0)))
-    sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), size.cast("long").alias("size"))
+    sized = stored(docs.select("doc_id", *keys, F.col("source").cast("string").alias("source"), size.cast("long").alias("size"))
                    .withColumn("level", F.ceil(LEVELS * F.col("size") / (F.col("size") + SHORT_TEXT)).cast("int")))
     cells = sized.groupBy("source", "level").agg(F.sum("size").alias("words"))
     sources = cells.groupBy("source").agg(F.sum("words").alias("source_size"),
@@ -97,7 +102,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int
     rated = sized.join(solved, same(sized, solved)).select(sized["*"], "source_size", "target", F.when(
         F.col("size") == 0, 0).when(full, cap * UNIT).otherwise(
         F.round(F.least(F.lit(float(cap)), F.col("level") / LEVELS * F.col("tilt")) * UNIT)).cast("long").alias("rate"))
-    summed = stored(rank_rows(rated, [F.col("size").desc(), F.xxhash64("doc_id"), F.col("doc_id")], ["source"],
+    summed = stored(rank_rows(rated, [F.col("size").desc(), F.xxhash64("doc_id"), F.col("doc_id"), *map(F.col, keys)],
+                              ["source"],
                               running={"total": "rate"}))
 
     copies = lambda shift: (F.floor((F.col("total") + shift) / UNIT) - F.floor((F.col("total") - F.col("rate") + shift) / UNIT))
@@ -116,13 +122,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int
                   .agg(F.min(F.struct(gap.alias("gap"), F.col("total"))).alias("best")).select("source", "best.total"))
     step = F.when(last["total"].isNull(), 0).when(more, 1).otherwise(-1)
     return (chosen.join(last, same(chosen, last) & (chosen["total"] == last["total"]) & (chosen["rate"] > 0), "left")
-            .select("doc_id", "size", "source_size", "target", (F.col("copies") + step).alias("copies"))
+            .select("doc_id", *keys, "size", "source_size", "target", (F.col("copies") + step).alias("copies"))
             .withColumn("taken", F.col("copies") * F.col("size")))
 
 
 def take_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3) -> DataFrame:
-    """The mixed corpus: every row of docs as often as its copies say, with all its columns."""
-    plan = stored(mix_sources(docs, weights, cap).where("copies > 0").groupBy("doc_id")
-                  .agg(F.max("copies").alias("_copies")))
-    return (docs.join(beside_texts(plan), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    """The mixed corpus: every row of docs as often as its copies say, with all its columns.
+
+    Rows are written once with a number each, so that repeated and missing
+    doc_ids don't matter.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    plan = stored(_choose_copies(rows.withColumn("_text", F.xxhash64("text")), weights, cap, ["_text", "_row"])
+                  .where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies")))
+    return (rows.join(beside_texts(plan), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))

@@ -143,6 +143,17 @@ def test_mix_reaches_the_targets(spark, rows):
     assert mixing.take_copies(docs).count() == sum(r.taken // r.size for r in found if r.size)
 
 
+def test_mixed_corpus_keeps_rows_with_missing_and_repeated_doc_ids(spark, rows):
+    docs = spark.createDataFrame([(None if i % 3 else i % 5, *r[1:]) for i, r in enumerate(rows * 4)], DOCS)
+    planned, taken = Counter(), Counter()
+    for r in mixing.mix_sources(docs).collect():
+        planned[r.doc_id, r["size"]] += r.copies
+    for r in mixing.take_copies(docs).collect():
+        taken[r.doc_id, len(re.findall(r"[^\x20\x09-\x0D]+", r.text))] += 1
+    assert sum(n for (i, _), n in taken.items() if i is None) > 0
+    assert taken == +planned
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, rows):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
