@@ -307,13 +307,20 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """Keep one row of each group of near copies: the one with the smallest doc_id.
 
     All columns of docs stay.  Texts without a word are no copies of each other
-    and stay, as do rows without a doc_id.  If a doc_id is repeated, one of its
-    rows stays.
+    and stay, as do rows without a doc_id.  Rows that share a doc_id but not
+    their text are documents of their own.
     """
-    groups = stored(similarity_components(docs, width, percent).select("doc_id", "component_id"))
-    copies = stored(groups.where("component_id != doc_id").select("doc_id").distinct())
-    kept = docs.join(beside_texts(copies), "doc_id", "left_anti")
-    if not groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-        kept = named.union(kept.where("doc_id is null"))
+    keys = ["doc_id", "_row_key"]
+    groups = stored(_similar_rows(docs, width, percent).withColumnRenamed("row_key", "_row_key")
+                    .where("doc_id is not null and root is not null")
+                    .select(*keys, "root", "component_id"))
+    first = stored(groups.where("doc_id = component_id").groupBy("root", *keys).count()
+                   .withColumn("place", F.row_number().over(Window.partitionBy("root").orderBy("_row_key"))))
+    copies = stored(groups.where("doc_id != component_id").select(*keys)
+                    .union(first.where("place > 1").select(*keys)).distinct())
+    kept = docs.withColumn("_row_key", _row_key()).join(beside_texts(copies), keys, "left_anti")
+    repeated = first.where("place = 1 and count > 1").select(*keys)
+    if not repeated.isEmpty():
+        once = kept.join(beside_texts(repeated), keys, "left_semi").dropDuplicates(keys)
+        kept = kept.join(beside_texts(repeated), keys, "left_anti").unionByName(once)
     return kept.select(*docs.columns)

@@ -79,6 +79,17 @@ def test_similarity_join_links_through_a_text_without_doc_id(spark):
     assert sorted((r.doc_id or 0, r.component_id, r.n_links) for r in found) == [(0, 1, 3), (0, 1, 3), (1, 1, 2), (3, 1, 2)]
 
 
+def test_near_copies_go_by_text_where_doc_ids_repeat(spark):
+    rng = random.Random(9)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (2, a + " end"), (2, b), (3, b), (5, c), (5, c), (5, c + " end"), (5, a), (6, None),
+                                  (6, ""), (None, a), (7, "one"), (7, "two")], "doc_id long, text string")
+    kept = similarity_join.drop_near_copies(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept if r.doc_id != 5) == sorted(
+        [(0, a), (1, a), (2, b), (6, ""), (6, ""), (7, "one"), (7, "two")])
+    assert [r.text in (c, c + " end") for r in kept if r.doc_id == 5] == [True]
+
+
 def test_nearest_is_close_to_brute_force_and_skips_unusable_vectors(spark):
     rng = np.random.default_rng(5)
     points = rng.standard_normal((1200, 16)) * rng.uniform(0.5, 2, (1200, 1))
