@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import bpe, chat, html_text, kd_shards, mixing, nearest, quality_rules, similarity_join, toxicity
+from martlake.llm import (bpe, chat, html_text, kd_shards, licenses, mixing, nearest, quality_rules, similarity_join,
+                          toxicity)
 from martlake.llm.common import read_table
 
 
@@ -63,3 +64,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def speaker_views(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered once per speaker, with that speaker's words marked for training."""
     return chat.rotate_speakers(read_table(spark, folder, "conversations"))
+
+
+def license_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document names a licence or carries its notice, to sort out texts that can't be used freely."""
+    return licenses.license_marks(read_table(spark, folder, "documents"))
