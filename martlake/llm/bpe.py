@@ -22,6 +22,8 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.words import span_hashes, text_slices
+from martlake.llm.words import SLICE_BYTES, text_slices
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHE_PIECES = 1 << 20
+CACHE_PIECES = 1 << 19
+CACHE_BYTES = 1 << 25
+PIECES_AT_ONCE = 1 << 17
 SCAN_WIDTH = 256
 
 LETTER, NUMBER, OTHER, QUOTE, JOINING_SPACE, LAST_WHITE, WHITE, ENDING, LEADING = range(9)
@@ -169,30 +173,36 @@ class Vocabulary:
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces: dict[int, int] = {}
+        self.pieces: dict[bytes, int] = {}
+        self.piece_bytes = 0
         self.tokens = array("i")
         self.stops = array("q", [0])
 
+    def _add(self, piece: bytes) -> int:
+        number = self.pieces[piece] = len(self.pieces)
+        self.piece_bytes += len(piece)
+        self.tokens.extend(self.merge(piece.decode()))
+        self.stops.append(len(self.tokens))
+        return number
+
     def encode(self, raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All tokens of the pieces that start at these bytes, and the number of tokens of each piece.
-
-        Pieces are cached by a 64-bit hash of their bytes and looked up once per call.
-        """
-        if len(self.pieces) > CACHE_PIECES:
-            self._forget()
-        ends = np.append(starts[1:], len(raw))
-        hashes, at, back = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
-        known, found, data = self.pieces, [], raw.tobytes()
-        for h, a, b in zip(hashes.tolist(), starts[at].tolist(), ends[at].tolist(), strict=True):
-            k = known.get(h)
-            if k is None:
-                k = known[h] = len(known)
-                self.tokens.extend(self.merge(data[a:b].decode()))
-                self.stops.append(len(self.tokens))
-            found.append(k)
-        which, stops = np.array(found, np.int64), np.frombuffer(self.stops, np.int64)
-        begins, counts = stops[which], stops[which + 1] - stops[which]
-        return np.frombuffer(self.tokens, np.int32)[spans(begins[back], counts[back])], counts[back]
+        """All tokens of the pieces that start at these bytes, and the number of tokens of each piece."""
+        data, ends = raw.tobytes(), np.append(starts[1:], len(raw))
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(starts), PIECES_AT_ONCE):
+            if len(self.pieces) > CACHE_PIECES or self.piece_bytes > CACHE_BYTES:
+                self._forget()
+            part = slice(at, at + PIECES_AT_ONCE)
+            pieces = [data[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist(), strict=True)]
+            which = np.fromiter(map(self.pieces.get, pieces, repeat(-1)), np.int64, len(pieces))
+            for k in np.flatnonzero(which < 0).tolist():
+                known = self.pieces.get(pieces[k])
+                which[k] = self._add(pieces[k]) if known is None else known
+            stops = np.array(self.stops)
+            begins, lengths = stops[which], stops[which + 1] - stops[which]
+            ids.append(np.array(self.tokens)[spans(begins, lengths)])
+            counts.append(lengths)
+        return np.concatenate(ids), np.concatenate(counts)
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Bytes of the tokens; ends: where the bytes of each token end."""
@@ -254,23 +264,31 @@ def encode(docs: DataFrame, path: str | None = None, text: str = "text") -> Data
     return inputs.mapInArrow(run, schema)
 
 
+def decode_texts(ids: pa.ListArray, ends: pa.ListArray, path: str | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, offsets) for runs of rows of about ``SLICE_BYTES`` decoded bytes."""
+    words = vocabulary(path)
+    tokens = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    flat, stops = ids.flatten().to_numpy(), ends.flatten().to_numpy()
+    sizes = np.where(np.diff(tokens) > 0, np.append(stops, 0)[tokens[1:] - 1], 0)
+    begins = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    row = 0
+    while row < len(ids):
+        stop = max(row + 1, int(np.searchsorted(begins, begins[row] + SLICE_BYTES, side="right")) - 1)
+        part, offsets = slice(tokens[row], tokens[stop]), begins[row:stop + 1] - begins[row]
+        yield row, stop, words.decode(flat[part], stops[part] + np.repeat(offsets[:-1], np.diff(tokens[row:stop + 1]))), offsets
+        row = stop
+
+
 def decode(tokens: DataFrame, path: str | None = None) -> DataFrame:
     """Replace ids and ends by ``decoded``, the bytes (binary) that the tokens stand for."""
     kept = [c for c in tokens.columns if c not in ("ids", "ends", "decoded")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(path)
         for batch in batches:
-            ids, ends = batch["ids"], batch["ends"]
-            offsets = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            flat, stops = ids.flatten().to_numpy(), ends.flatten().to_numpy().astype(np.int64)
-            sizes = np.diff(np.concatenate([[0], np.cumsum(words.lengths[flat])])[offsets])
-            texts = np.concatenate([[0], np.cumsum(sizes)])
-            out = words.decode(flat, stops + np.repeat(texts[:-1], np.diff(offsets)))
-            decoded = pa.Array.from_buffers(pa.large_binary(), len(batch),
-                                            [None, pa.py_buffer(texts.astype(np.int64)), pa.py_buffer(out)])
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), decoded.cast(pa.binary())],
-                                             names=[*kept, "decoded"])
+            for row, stop, out, offsets in decode_texts(batch["ids"], batch["ends"], path):
+                decoded = pa.Array.from_buffers(pa.large_binary(), stop - row, [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(row, stop - row) for c in kept), decoded.cast(pa.binary())],
+                                                 names=[*kept, "decoded"])
 
     schema = tokens.select(*kept, F.lit(None).cast("binary").alias("decoded")).schema
     return tokens.mapInArrow(run, schema)
@@ -281,10 +299,20 @@ def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     Per row: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas)
     and decoded_sha256 (of the decoded bytes), to compare two tokenizer set-ups
-    or to prove that decoding returns the text.
+    or to prove that decoding returns the text.  Tokens never leave the worker, and
+    a worker holds those of one slice of texts at a time.
     """
-    tokens = encode(docs.select("doc_id", "text"), path).withColumns({
-        "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256)})
-    return decode(tokens, path).select("doc_id", "n_tokens", "ids_sha256",
-                                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, ids, ends in encode_texts(batch["text"], path):
+                listed = [sha256(",".join(map(str, ids[k].values.to_numpy().tolist())).encode()).hexdigest() for k in range(len(ids))]
+                decoded = [sha256(out[a:b]).hexdigest() for _, _, out, offsets in decode_texts(ids, ends, path)
+                           for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(first, end - first), ids.value_lengths().cast(pa.int64()), pa.array(listed, pa.string()),
+                     pa.array(decoded, pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = docs.select("doc_id", F.col("text").cast("string"))
+    shape = rows.select("doc_id", *[F.lit(None).cast(t).alias(c) for c, t in (
+        ("n_tokens", "long"), ("ids_sha256", "string"), ("decoded_sha256", "string"))]).schema
+    return rows.mapInArrow(run, shape)

@@ -7,16 +7,22 @@ users, and only the assistant's words are marked for training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.common import stored
 from martlake.operators.ranking import rank_rows
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+MARK = r"<\|(im_start|im_end)\|>"
 PART_TURNS = 64
 
 
+def _plain(said: Column) -> Column:
+    """The text with a blank in each chat mark that it holds itself, so that nobody can forge a turn."""
+    return F.regexp_replace(said, MARK, "<| $1|>")
+
+
 def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Render each conversation once per speaker.
 
@@ -30,11 +36,12 @@ def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     everyone and no speaker's, so every further part begins with those said
     before it; n_turns does not count them again.  A null role is the
     speaker "unknown", a null text is empty, and turns without a number come
-    last.  Turns with the same number, repeated rows included, all stay, in the
+    last.  Chat marks within a text or role get a blank, so they are plain text.
+    Turns with the same number, repeated rows included, all stay, in the
     order of speaker and text.  An empty table gives an empty result.
     """
-    said = turns.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    said = turns.select("conv_id", "turn", _plain(F.coalesce(F.col("role").cast("string"), F.lit("unknown"))).alias("role"),
+                        _plain(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"))
     ranked = stored(rank_rows(said, [F.col("turn").asc_nulls_last(), F.col("role"), F.col("text")], ["conv_id"],
                               rank_col="place"))
     parts = ranked.withColumn("part", F.floor((F.col("place") - 1) / part_turns)).withColumn("repeated", F.lit(False))

@@ -16,6 +16,7 @@ from martlake.session import scratch_path
 BROADCAST_ROWS = 1_000_000
 ONE_TASK_EDGES = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
+_stored: list[str] = []
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,9 +31,41 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, "llm", unique=True)
     df.write.parquet(path)
+    _stored.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_tables() -> int:
+    """How many tables of this process lie in the scratch folder, to give to ``keep_last_stored``."""
+    return len(_stored)
+
+
+def keep_last_stored(spark: SparkSession, before: int) -> None:
+    """Delete the tables stored after the first ``before`` ones, except the last; nothing may read them any more."""
+    for path in _stored[before:-1]:
+        _delete(spark, path)
+    del _stored[before:-1]
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, dict[str, str]]:
+    """docs with new names for all columns but the used ones, so that an operator's own columns can't clash with them.
+
+    Also returns the new name of each column, for ``put_back``.
+    """
+    names = {c: c if c in used else f"_aside{i}" for i, c in enumerate(docs.columns)}
+    return docs.select(*[F.col(c).alias(n) for c, n in names.items()]), names
+
+
+def put_back(df: DataFrame, names: dict[str, str], *added: str) -> DataFrame:
+    """The columns that were set aside under their own names, but for those that an added column replaces."""
+    return df.select(*[F.col(n).alias(c) for c, n in names.items() if c not in added and n in df.columns], *added)
+
+
 @contextmanager
 def short_lived(df: DataFrame) -> Iterator[DataFrame]:
     """The same rows in a table of the shared scratch folder that is gone after the block.
@@ -44,9 +77,7 @@ def short_lived(df: DataFrame) -> Iterator[DataFrame]:
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
-        jvm = df.sparkSession._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+        _delete(df.sparkSession, path)
 
 
 def beside_texts(keys: DataFrame) -> DataFrame:

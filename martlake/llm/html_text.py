@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.llm.common import put_back, set_aside
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var".split())
-DROPPED = set("head script style noscript template nav footer aside button select textarea iframe object svg "
+DROPPED = set("head title script style noscript template nav footer aside button select textarea iframe object svg "
               "canvas dialog menu audio video map".split())
+IN_HEAD = set("title base link meta script style noscript template object".split())
 ARTICLE = {"article", "main"}
 PARAGRAPH_ENDS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 SIDE_PART = re.compile(
@@ -44,6 +47,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.dropped = [-1], [""], [False]
         self.marked = [0.0]
+        self.nested = [0]
         self.articles: list[int] = []
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
@@ -57,16 +61,26 @@ class _Page(HTMLParser):
         self.pieces.clear()
         self.linked = 0
 
+    def end_head(self) -> None:
+        """Close a head that has no end tag, as its first text or element of the body does."""
+        if self.tags[self.open[-1]] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.pieces.append(" ")
         if tag == "a":
             self.links = 1
+        again = tag == self.tags[self.open[-1]]
         if tag in INLINE and not attrs or tag in VOID - {"hr"} or tag == "a":
+            self.nested[self.open[-1]] += again
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         dropped, marked = self._is_dropped(tag, dict(attrs)), self._mark(tag, names)
         if tag in INLINE and not dropped and not marked:
+            self.nested[self.open[-1]] += again
             return
         self.end_block()
         if tag == "hr":
@@ -79,6 +93,7 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.dropped.append(self.dropped[self.open[-1]] or dropped)
         self.marked.append(marked)
+        self.nested.append(0)
         self.open.append(len(self.tags) - 1)
         if tag in ARTICLE and not DISCUSSION.search(names):
             self.articles.append(self.open[-1])
@@ -106,6 +121,9 @@ class _Page(HTMLParser):
             self.links = 0
         if tag in INLINE and self.tags[self.open[-1]] != tag:
             return
+        if tag in INLINE and self.nested[self.open[-1]]:
+            self.nested[self.open[-1]] -= 1
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == tag:
                 self.end_block()
@@ -115,6 +133,8 @@ class _Page(HTMLParser):
             self.end_block()
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.dropped[self.open[-1]]:
             self.pieces.append(data)
             if self.links:
@@ -167,6 +187,18 @@ def _drop_side_parts(page: _Page, worth: list[float]) -> None:
     page.blocks = [b for b in page.blocks if not page.dropped[b[0]]]
 
 
+def _main_article(page: _Page, length: list[int], best: int) -> int:
+    """The longest article within the best element if its articles hold most of its text, else the element itself."""
+    outer = []
+    for k in page.articles:
+        above = page.parents[k]
+        while above not in (best, -1) and page.tags[above] not in ARTICLE:
+            above = page.parents[above]
+        if above == best and not page.dropped[k]:
+            outer.append(k)
+    return max(outer, key=lambda k: length[k]) if 2 * sum(length[k] for k in outer) > length[best] else best
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, two line feeds between them."""
     if not html:
@@ -194,21 +226,21 @@ def main_text(html: str | None) -> str:
     density = [b / a if a else 0.0 for a, b in zip(length, linked, strict=True)]
     score = [p * (1 - d) for p, d in zip(points, density, strict=True)]
     best = max(range(count), key=lambda k: (score[k], -k))
+    best = _main_article(page, length, best)
     above = best
     while above > 0:
         if page.tags[above] in ARTICLE:
             best = above
         above = page.parents[above]
     kept = {best}
-    if page.tags[best] not in ARTICLE:
-        for k in range(1, count):
-            if page.parents[k] == page.parents[best] and not page.dropped[k] and (
-                    score[k] >= NEIGHBOUR_SHARE * score[best] or density[k] < NEIGHBOUR_LINKS):
-                kept.add(k)
+    for k in range(1, count):
+        if page.parents[k] == page.parents[best] and not page.dropped[k] and (
+                score[k] >= NEIGHBOUR_SHARE * score[best] or density[k] < NEIGHBOUR_LINKS):
+            kept.add(k)
     inside = [False] * count
     for k in range(count):
         inside[k] = k in kept or (k > 0 and inside[page.parents[k]])
-    beside = page.parents[best] if page.tags[best] not in ARTICLE else -1
+    beside = page.parents[best]
     return "\n\n".join(text for node, text, in_links in page.blocks
                        if inside[node] or node == beside and in_links < NEIGHBOUR_LINKS * len(text))
 
@@ -223,7 +255,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     repeated rows and empty tables pass through; columns named text or n_chars
     are replaced.
     """
-    kept = [c for c in pages.columns if c not in (html, "text", "n_chars")]
+    pages, names = set_aside(pages, html)
+    kept = [c for c in pages.columns if c != html]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,4 +268,5 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
                     names=[*kept, "text", "n_chars"])
 
     schema = pages.select(*kept, F.lit(None).cast("string").alias("text"), F.lit(None).cast("long").alias("n_chars")).schema
-    return pages.select(*kept, F.col(html).cast("string").alias("_html")).mapInArrow(run, schema)
+    made = pages.select(*kept, F.col(html).cast("string").alias("_html")).mapInArrow(run, schema)
+    return put_back(made, names, "text", "n_chars")

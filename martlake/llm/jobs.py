@@ -16,13 +16,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Eight shards of nearly equal bytes, each of few languages and similar lengths, for even training shards.
+    """Eight shards of nearly equal bytes, each of similar lengths and alphabets, for even training shards.
 
-    Language and length follow from the text, so copies of a text meet in one
+    Both dimensions follow from the text alone, so copies of a text meet in one
     shard, where they can be found without a shuffle.
     """
-    dimensions = {"language": F.pmod(F.xxhash64(F.coalesce("lang", F.lit(""))), F.lit(1000)),
-                  "length": F.log2(F.octet_length(F.coalesce("text", F.lit(""))) + 1)}
+    text = F.coalesce("text", F.lit(""))
+    dimensions = {"length": F.log2(F.octet_length(text) + 1),
+                  "beyond_ascii": (F.octet_length(text) - F.char_length(text)) / (F.octet_length(text) + 1)}
     shards = kd_shards.kd_shards(read_table(spark, folder, "documents"), dimensions, shards=8)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
                          F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))

@@ -18,18 +18,22 @@ from martlake.operators.ranking import rank_rows
 DIGIT = 13
 PLACES = 20
 TOLERANCE = 0.002
+MOVED_KEYS = 3
 
 
-def _median_cuts(rows: DataFrame, goals: dict[int, float]) -> dict[int, tuple[int, int]]:
-    """(key, tie) per part such that about ``goals[part]`` bytes lie before it.
+def _median_cuts(rows: DataFrame, goals: dict[int, tuple[float, float]]) -> dict[int, tuple[int, int, list[int]]]:
+    """(key, tie, early keys) per part: about as many bytes as its goal lie before the cut or have an early key.
 
-    Rows of one key stay together, unless they weigh more than the tolerance;
-    then they are cut between their ties.
+    goals holds the bytes wanted before the cut and those of one shard.  Rows of
+    one key stay together: if they are heavy and the median falls among them, they
+    go before the cut, which moves down by their weight, up to ``MOVED_KEYS`` times.  Only a key that
+    outweighs a whole shard is cut between its ties.
     """
     spark = rows.sparkSession
-    state = {part: {"key": 0, "tie": 0, "before": 0, "bits": PLACES + 32, "field": "key", "goal": goal}
-             for part, goal in goals.items()}
-    done: dict[int, tuple[int, int]] = {}
+    start = {"key": 0, "tie": 0, "before": 0, "bits": PLACES + 32, "field": "key"}
+    state = {part: start | {"goal": goal, "slack": TOLERANCE * goal, "shard": shard, "early": []}
+             for part, (goal, shard) in goals.items()}
+    done: dict[int, tuple[int, int, list[int]]] = {}
     while state:
         table = spark.createDataFrame(
             [(p, s["field"] == "tie", s["key"], s["tie"], max(0, s["bits"] - DIGIT), s["bits"], s["before"], s["goal"])
@@ -52,17 +56,21 @@ def _median_cuts(rows: DataFrame, goals: dict[int, float]) -> dict[int, tuple[in
             s["before"] = hit["upto"] - hit["bytes"]
             if s["bits"]:
                 continue
-            if s["field"] == "tie" or hit["bytes"] <= TOLERANCE * s["goal"]:
-                after = hit["upto"] - s["goal"] < s["goal"] - s["before"]
-                if s["field"] == "tie":
-                    done[part] = (s["key"], s["tie"] + after)
-                else:
-                    done[part] = (s["key"] + after, 0)
-                del state[part]
-            else:
+            after = hit["upto"] - s["goal"] < s["goal"] - s["before"]
+            if s["field"] == "tie":
+                done[part] = (s["key"], s["tie"] + after, s["early"])
+            elif hit["bytes"] > s["shard"]:
                 s["field"], s["bits"] = "tie", 2 * DIGIT
+                continue
+            elif s["slack"] < hit["bytes"] <= s["goal"] and len(s["early"]) < MOVED_KEYS:
+                s |= start | {"goal": s["goal"] - hit["bytes"], "early": [*s["early"], s["key"]]}
+                continue
+            else:
+                done[part] = (s["key"] + after, 0, s["early"])
+            del state[part]
         for part in set(state) - {part for part, _ in found}:
-            done[part] = (state.pop(part)["key"] + 1, 0)
+            s = state.pop(part)
+            done[part] = (s["key"] + 1, 0, s["early"])
     return done
 
 
@@ -76,7 +84,7 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int | None
     1), text_crc32, shard and slot (position in the shard, by doc_id, from 0).
 
     A null text counts as empty, a null dimension as 0.  Copies of a text share a
-    shard, unless they alone outweigh the tolerance of a cut.  Repeated rows keep
+    shard, unless they alone outweigh one.  Repeated rows keep
     a slot each; an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -110,12 +118,14 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int | None
             "key": F.call_function("shiftleft", F.get("places", F.col("widest")), F.lit(32)) + F.col("text_crc32"),
             "tie": tie})
         cuts = _median_cuts(keyed.where("widest is not null").select("part", "key", "tie", "size"),
-                            {p: spans[p]["bytes"] * (n // 2) / n for p, (_, n) in live.items()})
+                            {p: (spans[p]["bytes"] * (n // 2) / n, spans[p]["bytes"] / n) for p, (_, n) in live.items()})
         fresh = max([*parts, *leaves]) + 1
         children = {p: (fresh + 2 * i, fresh + 2 * i + 1) for i, p in enumerate(live)}
         table = rows.sparkSession.createDataFrame(
-            [(p, *children[p], *cuts[p]) for p in live], "part int, left_part int, right_part int, at long, tie_at long")
-        left = (F.col("key") < F.col("at")) | ((F.col("key") == F.col("at")) & (F.col("tie") < F.col("tie_at")))
+            [(p, *children[p], *cuts[p]) for p in live],
+            "part int, left_part int, right_part int, at long, tie_at long, early array<long>")
+        left = ((F.col("key") < F.col("at")) | ((F.col("key") == F.col("at")) & (F.col("tie") < F.col("tie_at")))
+                | F.array_contains("early", F.col("key")))
         rows = stored(keyed.join(F.broadcast(table), "part", "left").select(
             "doc_id", "size", "text_crc32", "places",
             F.when(F.col("at").isNull(), F.col("part")).when(left, F.col("left_part"))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import WORD, beside_texts, stored
+from martlake.llm.common import WORD, beside_texts, put_back, set_aside, stored
 from martlake.operators.ranking import rank_rows
 
 LEVELS = 64
@@ -132,8 +132,9 @@ def take_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int
     Rows are written once with a number each, so that repeated and missing
     doc_ids don't matter.
     """
+    docs, names = set_aside(docs, "doc_id", "source", "text")
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
     plan = stored(_choose_copies(rows.withColumn("_text", F.xxhash64("text")), weights, cap, ["_text", "_row"])
                   .where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies")))
-    return (rows.join(beside_texts(plan), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    return put_back(rows.join(beside_texts(plan), "_row").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))), names)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import WORD, stored
+from martlake.llm.common import WORD, put_back, set_aside, stored
 
 COMMON_WORDS = {
     "en": "the of and to in a is that for it was on with as be at".split(),
@@ -132,13 +132,13 @@ def rate_quality(docs: DataFrame, text: str = "text", lang: str = "lang", keep_t
     and rejects nothing.  Repeated rows are rated alike; an empty table gives an
     empty result.  Columns of docs named like an added one are replaced.
     """
-    added = ["base_failed", "character_distance", "word_distance", "kept"]
+    added = [*COUNTS, "base_failed", "character_distance", "word_distance", "kept"]
+    docs, names = set_aside(docs, text, lang)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    counted = text_statistics(docs.drop(*added), text, lang).withColumn("base_failed", failed)
+    counted = text_statistics(docs, text, lang).withColumn("base_failed", failed)
     rated = stored(counted if keep_text else counted.drop(text))
     passed = rated.where("not base_failed").select(lang, "n_words", "word_chars", "characters", "common")
     first = _references(passed, lang)
     second = _references(_judged(passed, first, lang).where(_alike()), lang)
-    return (_judged(rated, second, lang).withColumn("kept", ~F.col("base_failed") & _alike())
-            .drop("characters", "common"))
+    return put_back(_judged(rated, second, lang).withColumn("kept", ~F.col("base_failed") & _alike()), names, *added)

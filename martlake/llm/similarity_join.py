@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.common import beside_texts, components, short_lived, stored, whole_groups
+from martlake.llm.common import beside_texts, components, put_back, set_aside, short_lived, stored, whole_groups
 from martlake.llm.words import mix, shingle_sets, text_slices
 
 SAMPLE_ROWS = 5000
@@ -310,6 +310,7 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     and stay, as do rows without a doc_id.  Rows that share a doc_id but not
     their text are documents of their own.
     """
+    docs, names = set_aside(docs, "doc_id", "text")
     keys = ["doc_id", "_row_key"]
     groups = stored(_similar_rows(docs, width, percent).withColumnRenamed("row_key", "_row_key")
                     .where("doc_id is not null and root is not null")
@@ -323,4 +324,4 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     if not repeated.isEmpty():
         once = kept.join(beside_texts(repeated), keys, "left_semi").dropDuplicates(keys)
         kept = kept.join(beside_texts(repeated), keys, "left_anti").unionByName(once)
-    return kept.select(*docs.columns)
+    return put_back(kept, names)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import stored
+from martlake.llm.common import put_back, set_aside, stored
 from martlake.llm.words import span_hashes, text_slices, word_spans
 
 SAMPLE_ROWS = 12_000
@@ -185,7 +185,8 @@ def rate_toxicity(docs: DataFrame, model: SeverityModel, text: str = "text", kee
     repeated rows are rated alike, and an empty table gives an empty result.
     """
     added = ["severity", "toxic_chance", "toxic"]
-    kept = [c for c in docs.columns if c not in added and (keep_text or c != text)]
+    docs, names = set_aside(docs, text)
+    kept = [c for c in docs.columns if keep_text or c != text]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,4 +205,4 @@ def rate_toxicity(docs: DataFrame, model: SeverityModel, text: str = "text", kee
     schema = docs.select(*kept, F.lit(None).cast("double").alias("severity"),
                          F.lit(None).cast("double").alias("toxic_chance"),
                          F.lit(None).cast("boolean").alias("toxic")).schema
-    return inputs.mapInArrow(rate, schema)
+    return put_back(inputs.mapInArrow(rate, schema), names, *added)
