@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martlake.operators import forecast as fc
 from martlake.operators.calendar import date_range
 from martlake.session import checkpoint_root, scratch_path
-from martlake.sources.exports import Tables, check_required, source_path
+from martlake.sources.exports import Tables, checked_exports
 from martlake.sources.sinks import write_result
 
 PLAN_START = "2026-11-01"
@@ -332,11 +332,7 @@ def demand_forecast_plan(spark: SparkSession, root: str, target: str | None = No
     sizes the spike by bootstrap, and writes the commitments (CSV), the
     weekly staging (CSV) and the model race (JSON) under ``target``.
     """
-    for name in ("raw_transactions", "merchant_extract", "return_log"):
-        missing = check_required(spark, name, source_path(root, name))
-        if missing:
-            from martlake.sources.exports import MissingColumnsError
-            raise MissingColumnsError(name, source_path(root, name), missing)
+    checked_exports(spark, root, ("raw_transactions", "merchant_extract", "return_log"))
     target = (target or scratch_path(spark, "forecast", "plan", unique=True)).rstrip("/")
     p = plan_inputs(spark, root)
     commits = fc.inventory_commitment(p["demand"], p["prices"]).checkpoint(eager=True)

@@ -15,8 +15,7 @@ from martlake.operators import quality as q
 from martlake.operators import warehouse as wh
 from martlake.operators.orders import order_headers
 from martlake.session import scratch_path
-from martlake.sources.exports import (MissingColumnsError, Tables, check_required,
-                                      source_path)
+from martlake.sources.exports import Tables, checked_exports, source_path
 from martlake.sources.sinks import file_sha256, write_result
 
 GATE_TABLES = ("raw_transactions", "product_export", "merchant_extract", "payment_export",
@@ -319,20 +318,13 @@ def check_heaping(spark: SparkSession, root: str) -> DataFrame:
         F.col("n") >= q.HEAPING_MIN_PAYMENTS)
 
 
-def _header_check(spark: SparkSession, root: str, tables=GATE_TABLES) -> None:
-    for name in tables:
-        missing = check_required(spark, name, source_path(root, name))
-        if missing:
-            raise MissingColumnsError(name, source_path(root, name), missing)
-
-
 def quality_gate(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Whole gate on the raw load: ten checks, six dimension scores and a verdict.
 
     Writes the check rows (with up to five failing sample rows each) and the
     scores as JSON under ``target``; returns the score row.
     """
-    _header_check(spark, root)
+    checked_exports(spark, root, GATE_TABLES)
     target = (target or scratch_path(spark, "gate", "raw", unique=True)).rstrip("/")
     t = Tables(spark, root)
     checks = q.gate_checks(t.lines, t.products, t.merchants, t.payments, t.returns)
@@ -452,7 +444,7 @@ def quality_gate_repaired(spark: SparkSession, root: str) -> DataFrame:
     corrected rows are fixed, but held payments stay in it (flagged, never
     altered), so an unresolved warning keeps the verdict at SHIP WITH HOLDS.
     """
-    _header_check(spark, root)
+    checked_exports(spark, root, GATE_TABLES)
     t = Tables(spark, root)
     fixed = q.remediate(t.lines, t.products, t.merchants, t.payments, "quarantine")
     after = q.gate_checks(fixed["lines"].select(*t.lines.columns), t.products,

@@ -8,13 +8,15 @@ named like the source tables; the test suite compares the two.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import CANONICAL_CATEGORIES, CATEGORY_MAP, clean_status
 from martlake.operators import warehouse as wh
 from martlake.session import scratch_path
-from martlake.sources.exports import Tables, ingest_raw_exports
+from martlake.sources.exports import Tables, checked_exports, ingest_raw_exports
 from martlake.sources.lake import write_order_lake as _write_lake
 
 # ---------------------------------------------------------------- SQL helpers
@@ -274,44 +276,50 @@ STAR_TABLES = ("merchant_dimension", "customer_crosswalk", "customer_dimension",
                "product_dimension", "date_dimension", "clean_payments", "fact_order_lines")
 
 
+def latest_star(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The tables of the newest complete star below ``target``, by name."""
+    version = spark.read.schema("version STRING").json(f"{target.rstrip('/')}/commits").agg(F.max("version")).first()[0]
+    return {n: spark.read.parquet(f"{target.rstrip('/')}/versions/{version}/{n}") for n in STAR_TABLES}
+
+
 def build_star_schema(spark: SparkSession, root: str, target: str | None = None,
                       database: str | None = None) -> DataFrame:
     """Whole warehouse job: checked typed read, star tables, order lake, contract check.
 
-    Every table is written as Parquet under ``target`` (replacing an earlier
-    run) and registered as a view of that name, so it is queryable by SQL;
-    the lake goes under ``target/lake``.  Returns one row per written table.
-    The fact is validated against the data contract; violations of an error
-    rule fail the job only when ``strict`` rules are requested by the caller
-    of :func:`martlake.plans.quality.validate_fact_contract`.
+    All tables are written below a new version folder of ``target``, then one line
+    in ``target/commits`` makes that version the valid one.  So readers, who use
+    :func:`latest_star` or the views and tables registered at the end, see either
+    the old star or the new one, also when a run stops halfway.  Returns one row
+    per written table.  The violations of the fact's data contract are written
+    beside the tables; they don't stop the job.
     """
     target = (target or scratch_path(spark, "star", unique=True)).rstrip("/")
-    ingest_raw_exports(spark, root).collect()
-    t = Tables(spark, root)
-    xw = wh.customer_crosswalk(t.lines)
-    frames = {
+    checked_exports(spark, root)
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    t, folder = Tables(spark, root), f"{target}/versions/{version}"
+
+    def write(name: str, frame: DataFrame) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    xw = write("customer_crosswalk", wh.customer_crosswalk(t.lines))
+    star = {"customer_crosswalk": xw} | {name: write(name, frame) for name, frame in {
         "merchant_dimension": wh.merchant_dimension(t.merchants),
-        "customer_crosswalk": xw,
         "customer_dimension": wh.customer_dimension(xw),
         "product_dimension": wh.product_dimension(t.products),
         "date_dimension": wh.date_dimension(t.lines),
         "clean_payments": wh.clean_payments(t.payments, t.lines),
-        "fact_order_lines": wh.fact_order_lines(t.lines, t.products, xw),
-    }
-    counts = []
-    for name in STAR_TABLES:
-        path = f"{target}/{name}"
-        frames[name].write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        written.createOrReplaceTempView(name)
+        "fact_order_lines": wh.fact_order_lines(t.lines, t.products, xw)}.items()}
+    lake = _write_lake(t.lines, "order_ts_utc", f"{folder}/lake")
+    counts = [(name, star[name].count()) for name in STAR_TABLES]
+    counts.append(("order_lake", int(lake.agg(F.sum("rows")).first()[0] or 0)))
+    from martlake.plans.quality import contract_violations
+    contract_violations(star).write.parquet(f"{folder}/contract_check")
+    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("append").json(f"{target}/commits")
+    for name, frame in star.items():
+        frame.createOrReplaceTempView(name)
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
             spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-        counts.append((name, written.count()))
-    lake = _write_lake(t.lines, "order_ts_utc", f"{target}/lake")
-    counts.append(("order_lake", int(lake.agg(F.sum("rows")).first()[0] or 0)))
-    from martlake.plans.quality import contract_violations
-    violations = contract_violations({n: spark.read.parquet(f"{target}/{n}") for n in STAR_TABLES})
-    violations.write.mode("overwrite").parquet(f"{target}/_contract_check")
+            spark.catalog.createTable(f"{database}.{name}", path=f"{folder}/{name}", source="parquet")
     return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")

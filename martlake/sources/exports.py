@@ -5,13 +5,18 @@ present in the source are compared with the required ones (exact, case
 sensitive); a missing column stops the job with the table and column names.
 Extra columns are allowed and dropped.  Values are cast by name to the
 declared types, so a CSV column order never matters.
+
+An export is a Parquet, CSV or JSON file or folder, told by its suffix, so every
+job runs on text exports too.  Text is split over tasks wherever its layout allows.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -48,6 +53,8 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
                           ("domain", "STRING"), ("description", "STRING"), ("owner", "STRING")],
 }
 
+SUFFIXES = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}
+NO_VALUE = "\0"
 RAW_EXPORTS = ("raw_transactions", "product_export", "merchant_extract", "payment_export")
 
 
@@ -68,63 +75,72 @@ def schema_of(name: str) -> StructType:
 
 
 def source_path(root: str, name: str, fmt: str = "parquet") -> str:
-    suffix = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}[fmt]
-    return f"{root.rstrip('/')}/{name}{suffix}"
+    return f"{root.rstrip('/')}/{name}{SUFFIXES[fmt]}"
+
+
+def find_format(spark: SparkSession, root: str, name: str) -> str:
+    """The format in which the folder holds an export; Parquet goes first, and is assumed if there is none."""
+    for fmt in SUFFIXES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(source_path(root, name, fmt))
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            return fmt
+    return "parquet"
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a CSV export as text.  Null (nothing) and empty text (two quotes) differ; outer spaces stay.
+
+    A line with an odd number of quotes means that some value holds a line break.
+    Only then is each file read by one task.
+    """
+    text = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not text.where(quotes % 2 == 1).isEmpty()
+    return (spark.read.option("header", True).option("quote", '"').option("escape", '"').option("nullValue", NO_VALUE)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("maxCharsPerColumn", -1).option("multiLine", broken).csv(path))
+
+
+def _read_json(spark: SparkSession, path: str) -> DataFrame:
+    """All fields of a JSON export as text, from one large array of flat records or from one record per line.
+
+    The file is cut behind each closing brace, so many tasks share one array.  If a
+    value holds a brace, the pieces aren't valid records; the file is then
+    read by one task, with a warning.
+    """
+    piece = F.regexp_replace("value", r"^[\s,\[\]]+", "")
+    records = (spark.read.option("lineSep", "}").text(path).select(piece.alias("piece")).where("piece != ''")
+               .select(F.from_json(F.concat("piece", F.lit("}")), "map<string,string>").alias("record")))
+    keys = [r[0] for r in records.select(F.explode(F.coalesce(F.map_keys("record"), F.array(F.lit(NO_VALUE))))).distinct().collect()]
+    if NO_VALUE in keys:
+        warnings.warn(f"{path} can't be split into records; one task reads each file", stacklevel=2)
+        return spark.read.option("multiLine", True).option("primitivesAsString", True).json(path)
+    return records.select(*[F.col("record")[k].alias(k) for k in sorted(keys)])
 
 
-def _reader(spark: SparkSession, fmt: str):
-    if fmt == "csv":
-        # Stray spaces in labels and statuses are part of the data the gate checks.
-        return (spark.read.option("header", True).option("mode", "PERMISSIVE")
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False))
-    if fmt == "json":
-        return spark.read.option("multiLine", True)
-    return spark.read
+def read_raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """An export as it is: Parquet with its own types, CSV and JSON as text."""
+    return {"csv": _read_csv, "json": _read_json}.get(fmt, lambda s, p: s.read.parquet(p))(spark, path)
 
 
-def present_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
-    """Column names of a source, read from its footer or header only."""
-    reader = _reader(spark, fmt)
-    if fmt == "csv":
-        # Every field as text: only the header line is needed for names.
-        return reader.option("inferSchema", False).csv(path).columns
-    if fmt == "json":
-        return reader.json(path).columns
-    return reader.parquet(path).columns
+def _missing(raw: DataFrame, name: str) -> list[str]:
+    return [c for c in column_names(name) if c not in raw.columns]
 
 
-def check_required(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-                   required: list[str] | None = None) -> list[str]:
-    required = required if required is not None else column_names(name)
-    present = set(present_columns(spark, path, fmt))
-    return [c for c in required if c not in present]
+def _typed(raw: DataFrame, name: str) -> list[Column]:
+    present = dict(raw.dtypes)
+    return [(F.col(f.name) if present[f.name] == f.dataType.simpleString() else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+            for f in schema_of(name).fields]
 
 
-def read_export(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-                check: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one export under its declared schema, failing early on missing columns."""
+    fmt = fmt or find_format(spark, root, name)
     path = source_path(root, name, fmt)
-    schema = schema_of(name)
-    if check:
-        missing = check_required(spark, name, path, fmt)
-        if missing:
-            raise MissingColumnsError(name, path, missing)
-    reader = _reader(spark, fmt)
-    if fmt == "csv":
-        raw = reader.option("inferSchema", False).csv(path)
-    elif fmt == "json":
-        raw = reader.json(path)
-    else:
-        raw = reader.parquet(path)
-    cols = []
-    for fld in schema.fields:
-        src = raw[fld.name]
-        if dict(raw.dtypes)[fld.name] == fld.dataType.simpleString():
-            cols.append(src.alias(fld.name))
-        else:
-            cols.append(src.try_cast(fld.dataType).alias(fld.name))
-    return raw.select(*cols)
+    raw = read_raw(spark, path, fmt)
+    if _missing(raw, name):
+        raise MissingColumnsError(name, path, _missing(raw, name))
+    return raw.select(*_typed(raw, name))
 
 
 @dataclass
@@ -133,7 +149,7 @@ class Tables:
 
     spark: SparkSession
     root: str
-    fmt: str = "parquet"
+    fmt: str | None = None
     _cache: dict = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -166,24 +182,53 @@ class Tables:
         return self["promo_enrollment"]
 
 
-def ingest_raw_exports(spark: SparkSession, root: str, fmt: str = "parquet",
+def checked_exports(spark: SparkSession, root: str, tables=RAW_EXPORTS, fmt: str | None = None) -> dict[str, DataFrame]:
+    """Every export as it is, after the columns of all of them were checked; a missing one raises MissingColumnsError."""
+    raws = {}
+    for name in tables:
+        found = fmt or find_format(spark, root, name)
+        path = source_path(root, name, found)
+        raws[name] = read_raw(spark, path, found)
+        if _missing(raws[name], name):
+            raise MissingColumnsError(name, path, _missing(raws[name], name))
+    return raws
+
+
+def ingest_raw_exports(spark: SparkSession, root: str, fmt: str | None = None,
                        tables=RAW_EXPORTS) -> DataFrame:
     """Header check of every raw export, then a typed read and row count of each.
 
     All headers are checked before any data is read; the first table with a
     missing column raises :class:`MissingColumnsError`.
     """
-    for name in tables:
-        missing = check_required(spark, name, source_path(root, name, fmt), fmt)
-        if missing:
-            raise MissingColumnsError(name, source_path(root, name, fmt), missing)
-    parts = []
-    for name in tables:
-        df = read_export(spark, root, name, fmt, check=False)
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("source"), "rows",
-                             F.array().cast("array<string>").alias("missing")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [raw.select(*_typed(raw, name)).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("source"), "rows", F.array().cast("array<string>").alias("missing"))
+        for name, raw in checked_exports(spark, root, tables, fmt).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_text_exports(spark: SparkSession, root: str, target: str, fmt: str | None = None, tables=RAW_EXPORTS) -> DataFrame:
+    """Load text exports as typed Parquet tables below ``target``, and count what didn't fit its type.
+
+    The columns of all files are checked first.  A value that doesn't fit becomes
+    null, and its row names the column in ``unparsed``, beside the typed columns.
+    Returns per (source, column_name): rows, nulls (in the file already), unparsed
+    and distinct_values (typed, without nulls), all counted in one pass.
+    """
+    counted = []
+    for name, raw in checked_exports(spark, root, tables, fmt).items():
+        columns = column_names(name)
+        failed = [F.when(F.col(c).isNotNull() & typed.isNull(), F.lit(c)) for c, typed in zip(columns, _typed(raw, name), strict=True)]
+        path = f"{target.rstrip('/')}/{name}"
+        (raw.select(*_typed(raw, name), F.array_compact(F.array(*failed)).alias("unparsed"))
+         .write.mode("overwrite").parquet(path))
+        cells = spark.read.parquet(path).select(F.explode(F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+            F.array_contains("unparsed", c).alias("failed")) for c in columns])).alias("cell")).select("cell.*")
+        values = cells.groupBy("column_name", "value", "failed").count()
+        counted.append(values.groupBy("column_name").agg(
+            F.sum("count").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull() & ~F.col("failed"), F.col("count"))), F.lit(0)).alias("nulls"),
+            F.coalesce(F.sum(F.when(F.col("failed"), F.col("count"))), F.lit(0)).alias("unparsed"),
+            F.count("value").alias("distinct_values")).select(F.lit(name).alias("source"), "*"))
+    return reduce(DataFrame.unionByName, counted)

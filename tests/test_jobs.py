@@ -3,6 +3,7 @@ restartable streams and written outputs read back."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -67,27 +68,32 @@ def test_export_results_round_trip(spark, sf0001):
 def _fact_batch(spark, rows):
     return spark.createDataFrame(
         rows, "txn_id BIGINT, order_id STRING, status STRING, net_amount DOUBLE, "
-              "is_orphan_product BOOLEAN, batch_date DATE")
+              "is_orphan_product BOOLEAN, batch_date DATE, order_month DATE")
 
 
-def test_merge_into_fact_upserts_and_is_idempotent(spark):
-    import datetime as dt
-    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 5)
+def test_merge_into_fact_upserts_and_rewrites_only_touched_months(spark):
+    d1, d2, jan, feb, mar = (dt.date(2026, *x) for x in ((1, 1), (1, 5), (1, 1), (2, 1), (3, 1)))
     path = os.path.join(tempfile.mkdtemp(prefix="fact-"), "fact")
-    first = _fact_batch(spark, [(1, "o1", "placed", 10.0, False, d1),
-                                (2, "o1", "placed", 5.0, False, d1),
-                                (3, "o2", "placed", 7.0, True, d1)])
-    st.merge_into_fact(spark, path, first, buckets=4)
-    late = _fact_batch(spark, [(2, "o1", "delivered", 5.0, False, d2),
-                               (4, "o3", "placed", 1.0, False, d2)])
-    st.merge_into_fact(spark, path, late, buckets=4)
-    once = sorted(map(tuple, spark.read.parquet(path).drop("bucket").collect()))
-    st.merge_into_fact(spark, path, late, buckets=4)
-    twice = sorted(map(tuple, spark.read.parquet(path).drop("bucket").collect()))
-    assert once == twice
-    by_id = {r[0]: r for r in once}
-    assert sorted(by_id) == [1, 2, 3, 4]
-    assert by_id[2][2] == "delivered"
+    first = _fact_batch(spark, [(1, "o1", "placed", 10.0, False, d1, jan), (2, "o1", "placed", 5.0, False, d1, jan),
+                                (3, "o2", "placed", 7.0, True, d1, feb)])
+    assert sorted(st.merge_into_fact(spark, path, first)) == [jan, feb]
+    kept = {f for f in os.listdir(f"{path}/order_month=2026-02-01") if f.endswith(".parquet")}
+    # Line 2 comes again with another order month, and must not leave its old version behind.
+    late = _fact_batch(spark, [(2, "o1", "delivered", 5.0, False, d2, mar), (4, "o3", "placed", 1.0, False, d2, jan)])
+    assert st.merge_into_fact(spark, path, late) == [jan]
+    once = sorted(map(tuple, spark.read.parquet(path).collect()))
+    assert st.merge_into_fact(spark, path, late) == st.merge_into_fact(spark, path, first) == []
+    assert once == sorted(map(tuple, spark.read.parquet(path).collect()))
+    assert kept == {f for f in os.listdir(f"{path}/order_month=2026-02-01") if f.endswith(".parquet")}
+    assert [(r[0], r[2]) for r in once] == [(1, "placed"), (2, "delivered"), (3, "placed"), (4, "placed")]
+
+
+def test_merging_day_by_day_equals_one_load(spark, sf0001):
+    recent = F.col("exported_at") > F.lit("2026-06-20").cast("timestamp_ntz")
+    lines = spark.read.parquet(f"{sf0001}/raw_transactions.parquet").where(recent)
+    products = spark.read.parquet(f"{sf0001}/product_export.parquet")
+    by_day, at_once = (st.merge_late_lines(spark, lines, products, daily=n) for n in (6, 1))
+    assert by_day.count() == at_once.count() > 0 and by_day.exceptAll(at_once).isEmpty()
 
 
 def test_merge_late_lines_keeps_one_row_per_line(spark, odd):
