@@ -24,12 +24,12 @@ BITS = 256
 PARTS = BITS // 8
 SAMPLE_ROWS = 10_000
 ROTATION_STEPS = 20
-CANDIDATES = 100
 TRIED_QUERIES = 256
 COVERED = 0.99
 BLOCK_ROWS = 8192
 QUERY_ROWS = 4096
 LEAST_BLOCKS = 64
+PAIRS_AT_ONCE = 1 << 17
 
 
 def learn_rotations(sample: np.ndarray, seed: int = 7) -> np.ndarray:
@@ -67,8 +67,6 @@ def codes(lifted: np.ndarray, rotations: np.ndarray) -> np.ndarray:
 
 def probe(rows: np.ndarray, queries: np.ndarray, radius: int) -> np.ndarray:
     """Mask (queries x rows) of the codes that share a near substring, a superset of those within the radius."""
-    if radius >= BITS:
-        return np.ones((len(queries), len(rows)), bool)
     found = np.zeros((len(queries), -(-len(rows) // 8)), np.uint8)
     values = np.arange(256, dtype=np.uint8)
     weight = np.bitwise_count(values)
@@ -89,8 +87,13 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, candidates: int = CANDIDATES,
-            sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def _distinct(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each vec_id once, with its vector; all rows of a vec_id are in one block."""
+    ids, once = np.unique(rows["vec_id"].to_numpy(), return_index=True)
+    return ids, _matrix(rows["e"])[once]
+
+
+def nearest(vectors: DataFrame, is_query, k: int = 20, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """For each row that ``is_query`` (a condition) selects, its k nearest other rows.
 
     vectors has vec_id and embedding (array of numbers); other columns are
@@ -98,13 +101,15 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, candidates: int = CANDIDA
     product in double precision; ties go to the smaller vec_id.
 
     The radius covers ``COVERED`` of the true neighbours of ``TRIED_QUERIES`` queries,
-    which are first searched among all rows without the index, and at least about
-    ``candidates`` x k codes, by a sample of at most ``sample_rows`` vectors.  So
-    recall doesn't fall as the table grows.  A query with fewer than k finds is
-    searched again without a radius, so every query gets k rows if there are
-    as many.  Vectors that are null, empty, all zero, of another length than
-    most, or that hold a null or non-finite number take no part.  Copies of a
-    vector are rows of their own; an empty table gives an empty result.
+    which are first searched among all rows with the widest radius.  So recall
+    doesn't depend on the size of the table.  A query with fewer than k finds is
+    searched again with the widest radius, so every query gets k rows if there are
+    as many.  Rotations are learned from at most ``sample_rows`` vectors.
+
+    Vectors that are null, empty, all zero, of another length than most, or that
+    hold a null or non-finite number take no part.  Rows that repeat a vec_id count
+    once.  Equal vectors under different vec_ids are rows of their own; an empty
+    table gives an empty result.
     """
     usable = F.expr("size(e) > 0 and forall(e, x -> x is not null and abs(x) < double('infinity'))"
                     " and exists(e, x -> x != 0)")
@@ -118,18 +123,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, candidates: int = CANDIDA
     rows = stored(rows.where(F.size("e") == width))
     longest = rows.agg(F.max(F.expr("sqrt(aggregate(e, 0D, (a, x) -> a + x * x))"))).first()[0]
     sample = _matrix(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("e").toArrow()["e"])
-    lifted = lift(sample, longest)
-    rotations = learn_rotations(lifted)
-    tried = codes(lift(sample[:500], None), rotations).view(np.uint64)
-    apart = np.bitwise_count(tried[:, None, :] ^ codes(lifted, rotations).view(np.uint64)[None]).sum(2)
-    share = candidates * k / total
-    radius = int(np.quantile(apart, share)) if share < 1 else BITS
-
+    rotations = learn_rotations(lift(sample, longest))
     blocks = max(-(-total // BLOCK_ROWS), min(LEAST_BLOCKS, -(-total // 128)))
-    if radius < BITS:
-        tried = stored(rows.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIED_QUERIES))
-        apart = _search(rows, tried, blocks, rotations, longest, BITS, k).select("apart").toArrow()["apart"].to_numpy()
-        radius = max(radius, int(np.quantile(apart, COVERED, method="higher")) if len(apart) else 0)
+    tried = stored(rows.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIED_QUERIES))
+    apart = _search(rows, tried, blocks, rotations, longest, BITS, k).select("apart").toArrow()["apart"].to_numpy()
+    radius = int(np.quantile(apart, COVERED, method="higher")) if len(apart) else BITS
     found = stored(_search(rows, rows.where("is_query"), blocks, rotations, longest, radius, k))
     full = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1)).select(F.col("query_id").alias("vec_id"))
     short = stored(rows.where("is_query").join(full, "vec_id", "left_anti"))
@@ -151,20 +149,19 @@ def _search(rows: DataFrame, queries: DataFrame, blocks: int, rotations: np.ndar
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         out = []
         if len(asked) and len(held):
-            q, x = _matrix(asked["e"]), _matrix(held["e"])
-            q_ids, x_ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
+            (q_ids, q), (x_ids, x) = _distinct(asked), _distinct(held)
             q_codes, x_codes = codes(lift(q, None), rotations), codes(lift(x, longest), rotations)
-            for at in range(0, len(q), 64):
-                part = slice(at, at + 64)
-                apart = np.bitwise_count(q_codes[part].view(np.uint64)[:, None] ^ x_codes.view(np.uint64)[None]).sum(2)
-                near = probe(x_codes, q_codes[part], radius) & (apart <= radius)
-                near &= q_ids[part][:, None] != x_ids[None, :]
-                a, b = np.nonzero(near)
+            step = max(1, PAIRS_AT_ONCE // len(x))
+            for at in range(0, len(q), step):
+                part = slice(at, at + step)
+                a, b = np.nonzero(probe(x_codes, q_codes[part], radius) & (q_ids[part][:, None] != x_ids[None, :]))
+                apart = np.bitwise_count(q_codes[part].view(np.uint64)[a] ^ x_codes.view(np.uint64)[b]).sum(1)
+                a, b, apart = a[apart <= radius], b[apart <= radius], apart[apart <= radius]
                 score = np.einsum("ij,ij->i", q[part][a], x[b])
                 order = np.lexsort([x_ids[b], -score, a])
-                a, b, score = a[order], b[order], score[order]
+                a, b, score, apart = a[order], b[order], score[order], apart[order]
                 best = np.arange(len(a)) - np.searchsorted(a, a) < k
-                out.append((q_ids[part][a[best]], x_ids[b[best]], score[best], apart[a[best], b[best]]))
+                out.append((q_ids[part][a[best]], x_ids[b[best]], score[best], apart[best]))
         ids, others, scores, bits = (np.concatenate(c) for c in zip(*out, strict=True)) if out else ([], [], [], [])
         return pa.table({"query_id": pa.array(ids, pa.int64()), "vec_id": pa.array(others, pa.int64()),
                          "score": pa.array(scores, pa.float64()), "apart": pa.array(bits, pa.int32())})

@@ -97,8 +97,8 @@ def test_nearest_is_close_to_brute_force_and_skips_unusable_vectors(spark):
     data = [(i, p.tolist()) for i, p in enumerate(points)]
     odd = [(2000, None), (2020, [0.0] * 16), (2040, [float("nan")] * 16), (2060, [1.0]), (2080, [None] * 16)]
     found = defaultdict(list)
-    frame = spark.createDataFrame(data + odd, "vec_id long, embedding array<double>")
-    for r in nearest.nearest(frame, F.col("vec_id") % 20 == 0, k=10, candidates=20).orderBy("query_id", "rank").collect():
+    frame = spark.createDataFrame(data + data[:50] + odd, "vec_id long, embedding array<double>")
+    for r in nearest.nearest(frame, F.col("vec_id") % 20 == 0, k=10).orderBy("query_id", "rank").collect():
         found[r.query_id].append(r.vec_id)
         assert r.score == pytest.approx(points[r.query_id] @ points[r.vec_id])
     hits = 0
@@ -115,7 +115,7 @@ def test_nearest_finds_most_neighbours_where_few_codes_are_asked_for(spark):
     points = rng.standard_normal((6000, 64))
     frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     found = defaultdict(set)
-    for r in nearest.nearest(frame, F.col("vec_id") % 15 == 0, k=10, candidates=5).collect():
+    for r in nearest.nearest(frame, F.col("vec_id") % 15 == 0, k=10).collect():
         found[r.query_id].add(r.vec_id)
     hits = 0
     for q in range(0, 6000, 15):
