@@ -345,43 +345,63 @@ def loglinear_forecasts(train: DataFrame, horizon: DataFrame, keys: list[str],
     return p.select(*keys, "lead", "day", F.lit("loglinear").alias("model"), "pred")
 
 
-# Smoothing-weight grid searched for each fit (alpha, beta, gamma).
+# Smoothing weights (alpha, beta, gamma) from which each fit starts its search.
 HW_ALPHAS = (0.05, 0.1, 0.2, 0.3, 0.5, 0.7)
 HW_BETAS = (0.01, 0.05, 0.1, 0.2)
 HW_GAMMAS = (0.05, 0.1, 0.2, 0.3)
+HW_FIRST_STEP, HW_LAST_STEP = 0.1, 0.002
 
 
-def holt_winters_path(y: np.ndarray, h: int, m: int = SEASON) -> np.ndarray:
-    """Additive Holt-Winters forecast of h steps with grid-searched weights.
+def smooth(y: np.ndarray, weights: np.ndarray, m: int = SEASON) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Run additive smoothing once per row of weights, side by side: squared one-step error, level, trend, seasonals.
 
     Level from the first season's mean, trend from the change between the
-    first two seasons' means, seasonals from the first season; every weight
-    triple on the grid is run at once (vectorised over the grid) and the one
-    with the smallest one-step squared error forecasts.
+    first two seasons' means, seasonals from the first season.
+    """
+    a, b, g = weights.T
+    level = np.full(len(weights), y[:m].mean())
+    trend = np.full(len(weights), (y[m:2 * m].mean() - y[:m].mean()) / m)
+    season = np.tile(y[:m] - y[:m].mean(), (len(weights), 1))
+    sse = np.zeros(len(weights))
+    for i in range(m, len(y)):
+        before = season[:, i % m]
+        sse += (y[i] - level - trend - before) ** 2
+        raised = a * (y[i] - before) + (1 - a) * (level + trend)
+        trend = b * (raised - level) + (1 - b) * trend
+        season[:, i % m] = g * (y[i] - raised) + (1 - g) * before
+        level = raised
+    return sse, level, trend, season
+
+
+def fit_weights(y: np.ndarray, m: int = SEASON) -> np.ndarray:
+    """The weights with the smallest one-step error: the best of the grid, then a local search around it.
+
+    All 26 neighbours of the best point are tried at once; the search moves on to a
+    better one, and halves its step where there is none.  The error never rises.
     """
+    grid = np.array([(a, b, g) for a in HW_ALPHAS for b in HW_BETAS for g in HW_GAMMAS])
+    errors = smooth(y, grid, m)[0]
+    best, error, step = grid[np.argmin(errors)], errors.min(), HW_FIRST_STEP
+    around = np.stack(np.meshgrid(*[(-1, 0, 1)] * 3), -1).reshape(-1, 3)
+    while step > HW_LAST_STEP:
+        near = np.clip(best + step * around, 0, 1)
+        errors = smooth(y, near, m)[0]
+        if errors.min() < error * (1 - 1e-9):
+            best, error = near[np.argmin(errors)], errors.min()
+        else:
+            step /= 2
+    return best
+
+
+def holt_winters_path(y: np.ndarray, h: int, m: int = SEASON) -> np.ndarray:
+    """Additive Holt-Winters forecast of h steps with fitted weights; the mean if there are under two seasons."""
     y = np.asarray(y, dtype=float)
     n = len(y)
     if n < 2 * m:
         return np.full(h, y.mean() if n else np.nan)
-    grid = np.array([(a, b, g) for a in HW_ALPHAS for b in HW_BETAS for g in HW_GAMMAS])
-    a, b, g = grid[:, 0], grid[:, 1], grid[:, 2]
-    k = len(grid)
-    level = np.full(k, y[:m].mean())
-    trend = np.full(k, (y[m:2 * m].mean() - y[:m].mean()) / m)
-    season = np.tile(y[:m] - y[:m].mean(), (k, 1))
-    sse = np.zeros(k)
-    for i in range(m, n):
-        s_old = season[:, i % m]
-        pred = level + trend + s_old
-        sse += (y[i] - pred) ** 2
-        new_level = a * (y[i] - s_old) + (1 - a) * (level + trend)
-        trend = b * (new_level - level) + (1 - b) * trend
-        season[:, i % m] = g * (y[i] - new_level) + (1 - g) * s_old
-        level = new_level
-    best = int(np.argmin(sse))
+    _, level, trend, season = smooth(y, fit_weights(y, m)[None, :], m)
     steps = np.arange(1, h + 1)
-    idx = (n + steps - 1) % m
-    return level[best] + steps * trend[best] + season[best, idx]
+    return level[0] + steps * trend[0] + season[0, (n + steps - 1) % m]
 
 
 def holt_winters_forecasts(train: DataFrame, horizon: DataFrame, keys: list[str],

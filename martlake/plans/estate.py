@@ -8,6 +8,7 @@ like the source tables; the test suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.operators import estate as es
 from martlake.sources.exports import Tables
@@ -138,6 +139,33 @@ def consolidate_copies(spark: SparkSession, root: str) -> DataFrame:
     return es.merge_plan(diff, es.superset_schema(diff))
 
 
+def merge_registered_copies(spark: SparkSession, root: str, target: str, table: str = "{schema_name}.{physical_name}") -> DataFrame:
+    """Merge the rows of all copies of every logical table, read by name from the session's catalog.
+
+    ``table`` says how a copy is named there, by its inventory columns.  Each
+    logical table is written below ``target`` in its superset schema, copies that
+    are not registered are reported with null rows.  Returns logical_id,
+    schema_name and rows.  The driver loops over the inventory, not over data.
+    """
+    t = Tables(spark, root)
+    superset = es.superset_schema(schema_diff(spark, root)).where(F.col("column_name") != es.SOURCE_COLUMN)
+    columns = superset.groupBy("logical_id").agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "target_type"))).alias("c"))
+    spec = {r["logical_id"]: [(c["column_name"], c["target_type"]) for c in r["c"]] for r in columns.collect()}
+    inventory: dict[str, dict[str, str]] = {}
+    for r in t["estate_tables"].distinct().collect():
+        inventory.setdefault(r["logical_id"], {})[r["schema_name"]] = table.format(**r.asDict())
+    counts = []
+    for logical_id, copies in sorted(inventory.items()):
+        found = {server: spark.table(name) for server, name in copies.items() if spark.catalog.tableExists(name)}
+        counts += [(logical_id, server, None) for server in copies if server not in found]
+        if found:
+            path = f"{target.rstrip('/')}/{logical_id}"
+            es.consolidate_tables(found, spec[logical_id]).write.mode("overwrite").parquet(path)
+            merged = spark.read.parquet(path).groupBy(es.SOURCE_COLUMN).count().collect()
+            counts += [(logical_id, server, n) for server, n in ({s: 0 for s in found} | dict(merged)).items()]
+    return spark.createDataFrame(counts, "logical_id STRING, schema_name STRING, rows BIGINT")
+
+
 def superset_ddl(spark: SparkSession, root: str) -> DataFrame:
     return es.superset_ddl(superset_schema(spark, root))
 

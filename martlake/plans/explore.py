@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.functions.columns import line_net
 from martlake.operators import explore as ex
 from martlake.operators import quality as q
 from martlake.operators import warehouse as wh
-from martlake.operators.orders import ORDER_VALUE_COLUMNS, distinct_lines, order_values
+from martlake.operators.orders import ORDER_VALUE_COLUMNS, order_values
 from martlake.plans.warehouse import sql_clean_category
+from martlake.session import scratch_path
 from martlake.sources.exports import Tables, column_names
 
 PROFILED_TABLES = ("raw_transactions", "product_export", "merchant_extract", "payment_export",
@@ -477,38 +479,46 @@ def rank_findings(spark: SparkSession, root: str) -> DataFrame:
     stamped before their order; amounts of heaping merchants on hold; the
     nominal acquisition cost of duplicate identities; payments with no
     method; and the value of retried order copies.
+
+    The raw lines are read once: each line is written with its number of copies,
+    and all findings are worked out from that table, so a re-sent row counts in
+    its own finding only.
     """
     t = Tables(spark, root)
-    orphans = ex.orphan_impact(t.lines, t.products, t.merchants, t.payments, t.returns).where(
+    path = scratch_path(spark, "findings", unique=True)
+    rest = [c for c in t.lines.columns if c != "txn_id"]
+    (t.lines.groupBy("txn_id").agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct(*rest)).alias("line"))
+     .select("txn_id", "copies", "line.*").write.parquet(path))
+    once = spark.read.parquet(path)
+    lines = once.drop("copies")
+    orphans = ex.orphan_impact(lines, t.products, t.merchants, t.payments, t.returns).where(
         F.col("relationship") != "return_order").select(
         F.concat(F.lit("orphan_"), F.col("relationship")).alias("finding"),
         F.col("orphan_value").alias("impact"), F.col("orphan_rows").alias("rows"))
-    drift = ex.price_drift(t.lines, t.products).agg(
+    drift = ex.price_drift(lines, t.products).agg(
         F.sum("loss").alias("impact"),
         F.sum(F.col("joinable") * F.col("drift_pct") / 100).cast("long").alias("rows")
     ).select(F.lit("off_catalog_price").alias("finding"), "impact", "rows")
-    dups = ex.duplicate_rows(t.lines).agg(F.sum("extra_value").alias("impact"),
-                                          F.sum("extra_rows").alias("rows")).select(
+    dups = once.where("copies > 1").agg(F.sum((F.col("copies") - 1) * line_net()).alias("impact"),
+                                        F.sum(F.col("copies") - 1).alias("rows")).select(
         F.lit("resent_rows").alias("finding"), "impact", "rows")
-    ap = q.annotate_payments(t.payments, t.lines)
+    ap = q.annotate_payments(t.payments, lines)
     neg = ap.where("fail_event_order").agg(
         F.sum("amount_reported").alias("impact"), F.count(F.lit(1)).alias("rows")).select(
         F.lit("payment_before_order").alias("finding"), "impact", "rows")
-    held = q.finance_hold(t.payments, t.lines, t.products).agg(
+    held = q.finance_hold(t.payments, lines, t.products).agg(
         F.sum("amount_reported").alias("impact"), F.count(F.lit(1)).alias("rows")).select(
         F.lit("round_amount_heaping").alias("finding"), "impact", "rows")
-    ident = ex.duplicate_identity_by_channel(q.identity_groups(t.lines)).agg(
+    ident = ex.duplicate_identity_by_channel(q.identity_groups(lines)).agg(
         F.sum("cost").alias("impact"), F.sum("extra").alias("rows")).select(
         F.lit("duplicate_identity").alias("finding"), "impact", "rows")
-    method = ex.missing_method_by_channel(t.payments, t.lines).agg(
+    method = ex.missing_method_by_channel(t.payments, lines).agg(
         F.sum("null_amount").alias("impact"), F.sum("null_method").alias("rows")).select(
         F.lit("missing_payment_method").alias("finding"), "impact", "rows")
     from martlake.operators.forecast import dedupe_retried_orders
-    dropped = dedupe_retried_orders(t.lines)["dropped"]
-    retried = dropped.join(distinct_lines(t.lines).select("txn_id", "qty", "unit_price",
-                                                          "discount"), "txn_id").agg(
-        F.sum(F.col("qty") * F.col("unit_price") * (1 - F.col("discount"))).alias("impact"),
-        F.count(F.lit(1)).alias("rows")).select(
+    dropped = dedupe_retried_orders(lines)["dropped"]
+    retried = dropped.join(lines.select("txn_id", "qty", "unit_price", "discount"), "txn_id").agg(
+        F.sum(line_net()).alias("impact"), F.count(F.lit(1)).alias("rows")).select(
         F.lit("retried_order_copies").alias("finding"), "impact", "rows")
     parts = [orphans, drift, dups, neg, held, ident, method, retried]
     allf = parts[0]
