@@ -9,9 +9,13 @@ cuts every document's shingle set into segments, which are worked on apart:
    whole segment can link.  Shingles known to be frequent form one more fragment,
    which is not compared, so documents that merely quote the same passage or
    line are no candidates.
-2. *Overlaps.*  Candidates are gathered into clusters, large clusters are dealt
-   out as pairs of blocks, and each block pair counts the partial overlaps
-   fragment by fragment and sums them per pair.
+2. *Near copies.*  Candidates are gathered into clusters.  In a cluster of more
+   than one block, every set is first compared with one of them, the cluster's
+   first.  Sets close enough to it are settled, as their distances to it bound
+   those between them.
+3. *Overlaps.*  The sets that are left meet all of their cluster, dealt out as
+   pairs of blocks.  Each block pair counts the partial overlaps fragment by
+   fragment and sums them per pair.
 
 Equal sets are joined once, whatever their number of copies, and a block pair
 returns one row for each of its sets instead of all its pairs.  So neither a
@@ -161,8 +165,8 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def _shingles(width: int):
-    """Shingles of each set, once per task however many of its rows repeat the text."""
+def _shingles(width: int, columns: list[str]):
+    """Shingles of each set beside the given columns, once per task however many of its rows repeat the text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -177,8 +181,7 @@ def _shingles(width: int):
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                                  pa.array(np.concatenate(sets).view(np.int64)))
-                made = pa.RecordBatch.from_arrays([*(part[c] for c in ("cluster", "set_id", "copies", "blocks")), lists],
-                                                  names=["cluster", "set_id", "copies", "blocks", "shingles"])
+                made = pa.RecordBatch.from_arrays([*(part[c] for c in columns), lists], names=[*columns, "shingles"])
                 yield made.filter(pa.array(_set_ids(sets) == part["set_id"].to_numpy()))
     return read
 
@@ -202,27 +205,48 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def _set_groups(table: pa.Table, keys: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """All shingles of a table, where each row's begin, and the rows of each group, one per set, of two sets or more."""
+    key = np.stack([table[k].to_numpy() for k in keys], 1)
+    cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1).tolist(), len(key)]
+    ids, shingles = table["set_id"].to_numpy(), table["shingles"].combine_chunks()
+    groups = [lo + np.unique(ids[lo:hi], return_index=True)[1] for lo, hi in zip(cuts[:-1], cuts[1:], strict=True)]
+    return (shingles.flatten().to_numpy().view(np.uint64),
+            np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())]), [g for g in groups if len(g) > 1])
+
+
+def _close_to_first(percent: int, parts: int):
+    """Sets whose distance to their cluster's first set is at most the allowed one divided by ``parts``."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = ["cluster", "block"]
+        for table in whole_groups(batches, keys):
+            table = table.combine_chunks()
+            ids, cluster = table["set_id"].to_numpy(), table["cluster"].to_numpy()
+            values, ends, groups = _set_groups(table, keys)
+            for rows in groups:
+                heads, others = rows[ids[rows] == cluster[rows]], rows[ids[rows] != cluster[rows]]
+                for head in heads:
+                    first = values[ends[head]:ends[head + 1]]
+                    common = np.array([np.isin(values[ends[r]:ends[r + 1]], first, assume_unique=True).sum() for r in others])
+                    union = len(first) + ends[others + 1] - ends[others] - common
+                    close = parts * 100 * (union - common) <= (100 - percent) * union
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[others[close]])], names=["set_id"])
+    return compare
+
+
 def _links(percent: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = ["cluster", "i", "j"]
         for table in whole_groups(batches, keys):
             table = table.combine_chunks()
-            key = np.stack([table[k].to_numpy() for k in keys], 1)
-            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1).tolist(), len(key)]
-            ids, copies, block = (table[c].to_numpy() for c in ("set_id", "copies", "block"))
-            shingles = table["shingles"].combine_chunks()
-            values = shingles.flatten().to_numpy().view(np.uint64)
-            ends = np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])
+            ids, copies, block, i, j = (table[c].to_numpy() for c in ("set_id", "copies", "block", "i", "j"))
+            values, ends, groups = _set_groups(table, keys)
             out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-            for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
-                _, once = np.unique(ids[lo:hi], return_index=True)
-                rows = lo + once
-                if len(rows) < 2:
-                    continue
+            for rows in groups:
                 common = overlaps([values[ends[r]:ends[r + 1]] for r in rows])
                 size = np.diff(ends)[rows]
                 linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
-                if key[lo, 1] != key[lo, 2]:
+                if i[rows[0]] != j[rows[0]]:
                     linked &= block[rows][:, None] != block[rows][None, :]
                 np.fill_diagonal(linked, False)
                 label = np.arange(len(rows))
@@ -256,10 +280,42 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return _similar_rows(docs, width, percent).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def _similar_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _blocks(chosen: Column) -> Column:
+    """Number of blocks for the chosen sets of a cluster, by their count and size."""
+    shingles = F.coalesce(F.sum(F.when(chosen, F.col("n_shingles"))), F.lit(0))
+    return F.ceil(F.greatest(F.count_if(chosen) / BLOCK_SETS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _with_shingles(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """The members of clusters with their shingles, read from the texts again."""
+    columns = [c for c in members.columns if c != "row_key"]
+    schema = ", ".join(f"{c} {members.schema[c].dataType.simpleString()}" for c in columns)
+    return (docs.join(beside_texts(members), "row_key").select("text", *columns)
+            .mapInArrow(_shingles(width, columns), schema + ", shingles array<long>"))
+
+
+def _settle(docs: DataFrame, members: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
+    """Members with ``settled``: whether their links to each other follow from their distance to the cluster's first set.
+
+    Each set is sent to one task, and only the first set to all tasks of its
+    cluster, so the rows sent grow with the members.
+    """
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    dealt = (_with_shingles(docs, members.where("blocks > 1").select("row_key", "set_id", "cluster", "blocks"), width)
+             .withColumn("block", F.explode(F.when(F.col("set_id") == F.col("cluster"), F.sequence(
+                 F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)).otherwise(F.array(own)))))
+    close = stored(dealt.repartition("cluster", "block").sortWithinPartitions("cluster", "block")
+                   .mapInArrow(_close_to_first(percent, parts), "set_id long"))
+    head = (F.col("set_id") == F.col("cluster")) & (F.col("blocks") > 1)
+    return (members.join(close.withColumn("close", F.lit(True)), "set_id", "left")
+            .withColumn("settled", head | F.col("close").isNotNull()).drop("close"))
+
+
+def _similar_rows(docs: DataFrame, width: int, percent: int, count_links: bool = True) -> DataFrame:
     """The result of ``similarity_components`` with each row's row_key and root, which names its component.
 
     Two components can have the same smallest doc_id if it is repeated, but not the same root.
+    Without ``count_links``, n_links is of no use, but near copies of one text need no comparison with each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _row_key().alias("row_key"))
     segments = docs.mapInArrow(_cut_documents(width, percent, frequent_shingles(docs, width)),
@@ -277,18 +333,30 @@ def _similar_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
                  F.max("n_shingles").alias("n_shingles")))
     clusters = components(candidates).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
 
-    members = clusters.join(sets, "set_id")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = stored(members.join(blocks, "cluster").select("row_key", "set_id", "cluster", "copies", "blocks"))
-    shingles = docs.join(beside_texts(members), "row_key").select("text", "set_id", "cluster", "copies", "blocks").mapInArrow(
-        _shingles(width), "cluster long, set_id long, copies long, blocks int, shingles array<long>")
-    dealt = (shingles.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = clusters.join(sets, "set_id").select("row_key", "set_id", "cluster", "copies", "n_shingles")
+    members = stored(members.join(members.groupBy("cluster").agg(_blocks(F.lit(True)).alias("blocks")), "cluster"))
+    # Two sets within half the allowed distance of a third one link.  One that links with it is in its component.
+    if members.where("blocks > 1").isEmpty():
+        members = members.withColumn("settled", F.lit(False))
+    else:
+        members = stored(_settle(docs, members, width, percent, 2 if count_links else 1))
+    sizes = members.groupBy("cluster").agg(
+        _blocks(~F.col("settled")).alias("open_blocks"), _blocks(F.col("settled")).alias("settled_blocks"),
+        F.sum(F.when(F.col("settled"), F.col("copies"))).alias("settled_copies"))
+    members = stored(members.drop("blocks", "n_shingles").join(sizes, "cluster"))
+    settled = members.where("settled").select("set_id", F.col("cluster").alias("to"),
+                                              (F.col("settled_copies") - F.col("copies")).alias("n_links"))
+
+    # Open sets fill the first blocks of their cluster and meet every block; settled ones meet the open blocks only.
+    own = F.pmod(F.xxhash64("set_id"), F.when(F.col("settled"), F.col("settled_blocks")).otherwise(F.col("open_blocks")))
+    last = F.col("open_blocks") - 1 + F.when(F.col("settled"), 0).otherwise(F.col("settled_blocks"))
+    dealt = (_with_shingles(docs, members.where("open_blocks > 0").drop("settled_copies"), width)
+             .withColumn("block", (own + F.when(F.col("settled"), F.col("open_blocks")).otherwise(0)).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
              .select("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      "block", "set_id", "copies", "shingles"))
     links = stored(dealt.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
-                   .mapInArrow(_links(percent), "set_id long, to long, n_links long"))
+                   .mapInArrow(_links(percent), "set_id long, to long, n_links long").union(settled))
 
     roots = components(links, "set_id", "to").select(F.col("node").alias("set_id"), "root")
     joined = (sets.join(roots, "set_id", "left")
@@ -312,7 +380,7 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     docs, names = set_aside(docs, "doc_id", "text")
     keys = ["doc_id", "_row_key"]
-    groups = stored(_similar_rows(docs, width, percent).withColumnRenamed("row_key", "_row_key")
+    groups = stored(_similar_rows(docs, width, percent, count_links=False).withColumnRenamed("row_key", "_row_key")
                     .where("doc_id is not null and root is not null")
                     .select(*keys, "root", "component_id"))
     first = stored(groups.where("doc_id = component_id").groupBy("root", *keys).count()

@@ -46,7 +46,9 @@ def rows():
     return [(i, t, "en" if i % 3 else None, None if i % 7 == 0 else f"s{i % 4}", "clash") for i, t in enumerate(texts)]
 
 
-def test_similarity_join_finds_the_links_of_all_pairs(spark, rows):
+@pytest.mark.parametrize("block_sets", [96, 4])
+def test_similarity_join_finds_the_links_of_all_pairs(spark, rows, monkeypatch, block_sets):
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", block_sets)
     def shingles(text, n):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} if len(w) >= n else {tuple(w)} - {()}
@@ -70,6 +72,20 @@ def test_similarity_join_finds_the_links_of_all_pairs(spark, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in root if root[i] == i}
 
 
+def test_near_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", 10)
+    rng = random.Random(4)
+    base = prose(rng, 200).split()
+    compared = []
+    read = similarity_join._with_shingles
+    monkeypatch.setattr(similarity_join, "_with_shingles",
+                        lambda docs, members, width: compared.append(members.count()) or read(docs, members, width))
+    texts = [" ".join([*base[:k], "changed", *base[k + 1:]]) for k in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in similarity_join.drop_near_copies(docs).collect()] == [0]
+    assert compared == [200, 0]
+
+
 def test_similarity_join_links_through_a_text_without_doc_id(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [" ".join([f"x{i}" for i in range(n)] + words[n:]) for n in (0, 4, 8)]
