@@ -92,9 +92,12 @@ def order_headers(lines: DataFrame) -> DataFrame:
         F.min_by("merchant_id", F.struct("order_ts_utc", "txn_id")).alias("merchant_id"))
 
 
-def annotate_payments(payments: DataFrame, lines: DataFrame) -> DataFrame:
-    """Payments with their order's time, region and merchant, and check flags."""
-    headers = order_headers(lines).withColumn("_known", F.lit(True))
+def annotate_payments(payments: DataFrame, lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Payments with their order's time, region and merchant, and check flags.
+
+    ``headers`` are the lines' order headers, if they are at hand already.
+    """
+    headers = (headers or order_headers(lines)).withColumn("_known", F.lit(True))
     joined = payments.join(headers, on="order_id", how="left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     return joined.withColumns({
@@ -393,7 +396,8 @@ def cascade_quarantine(payments: DataFrame, quarantined_lines: DataFrame) -> Dat
 
 def correct_clock_cohorts(payments: DataFrame, lines: DataFrame,
                           share: float = CLOCK_COHORT_SHARE,
-                          hours: int = CLOCK_OFFSET_HOURS) -> DataFrame:
+                          hours: int = CLOCK_OFFSET_HOURS,
+                          headers: DataFrame | None = None) -> DataFrame:
     """Shift every payment of a region whose payments mostly precede their orders.
 
     Only payments with a known order are kept.  The cohort share is computed
@@ -401,7 +405,7 @@ def correct_clock_cohorts(payments: DataFrame, lines: DataFrame,
     per region); any payment still earlier than its order after the shift is
     quarantined.
     """
-    headers = order_headers(lines).select("order_id", "order_ts", "region")
+    headers = (headers or order_headers(lines)).select("order_id", "order_ts", "region")
     pays = payments.dropDuplicates(["pmt_ref"]).join(headers, "order_id", "inner")
     neg = F.col("paid_at") < F.col("order_ts")
     cohorts = (pays.where(F.col("region").isNotNull()).groupBy("region")
@@ -431,20 +435,20 @@ def merge_identities(lines: DataFrame) -> DataFrame:
                     F.coalesce("lines_rewritten", F.lit(0)).alias("lines_rewritten")))
 
 
-def flagged_merchants(lines: DataFrame, payments: DataFrame) -> DataFrame:
-    return (heaping_scan(annotate_payments(payments, lines)).where("flagged")
+def flagged_merchants(lines: DataFrame, payments: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    return (heaping_scan(annotate_payments(payments, lines, headers)).where("flagged")
             .select("merchant_id"))
 
 
 def finance_hold(payments: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Surviving payments of heaping merchants, flagged for review; amounts unchanged."""
-    flagged = flagged_merchants(lines, payments)
-    headers = order_headers(lines).select("order_id", "merchant_id")
-    pays = payments.dropDuplicates(["pmt_ref"]).join(headers, "order_id", "inner")
+    headers = order_headers(lines)
+    flagged = flagged_merchants(lines, payments, headers)
+    pays = payments.dropDuplicates(["pmt_ref"]).join(headers.select("order_id", "merchant_id"), "order_id", "inner")
     held = pays.join(flagged, "merchant_id", "left_semi")
     cascade = cascade_quarantine(payments, quarantine_lines(lines, products)).where(
         "quarantined").select("pmt_ref")
-    clock = correct_clock_cohorts(payments, lines).where("quarantined").select("pmt_ref")
+    clock = correct_clock_cohorts(payments, lines, headers=headers).where("quarantined").select("pmt_ref")
     dropped = cascade.unionByName(clock)
     return (held.join(dropped, "pmt_ref", "left_anti")
             .select("pmt_ref", "merchant_id", "amount_reported", F.lit(True).alias("on_hold")))
@@ -474,10 +478,11 @@ def remediate(lines: DataFrame, products: DataFrame, merchants: DataFrame,
         ql = ql.withColumn("quarantined", F.col("reason").isNotNull())
     elif on_unmapped != "fail":
         raise ValueError("on_unmapped must be 'fail' or 'quarantine'")
-    # The annotated lines, the payment cascade and the clock correction each
-    # feed both the fixed tables and the ledger; checkpointing them once keeps
-    # every output from recomputing the chain from the raw exports.
+    # The annotated lines, the order headers, the payment cascade and the clock
+    # correction each feed both the fixed tables and the ledger; checkpointing
+    # them once keeps every output from recomputing the chain from the raw exports.
     ql = ql.checkpoint(eager=True)
+    headers = order_headers(lines).checkpoint(eager=True)
     kept = ql.where(~F.col("quarantined"))
     kept = kept.withColumn("category_raw", strict_category("category_raw"))
     conformed = merchants.select(F.col("legacy_id").alias("merchant_key"), "legacy_id",
@@ -485,8 +490,8 @@ def remediate(lines: DataFrame, products: DataFrame, merchants: DataFrame,
                                  F.col("merchant_key").alias("source_key"))
     cascade = cascade_quarantine(payments, ql).checkpoint(eager=True)
     surviving = cascade.where(~F.col("quarantined")).drop("quarantined")
-    clock = correct_clock_cohorts(surviving, lines).checkpoint(eager=True)
-    unknown = surviving.join(order_headers(lines).select("order_id"), "order_id", "left_anti")
+    clock = correct_clock_cohorts(surviving, lines, headers=headers).checkpoint(eager=True)
+    unknown = surviving.join(headers.select("order_id"), "order_id", "left_anti")
     merges = merge_identities(lines)
     remap = merges.select(F.col("old_id").alias("customer_id"), "new_id")
     kept = (kept.join(remap, "customer_id", "left")
@@ -495,9 +500,8 @@ def remediate(lines: DataFrame, products: DataFrame, merchants: DataFrame,
         "pmt_ref", "order_id", "method", "amount_reported", F.col("paid_fixed").alias("paid_at"))
     fixed_payments = fixed_known.unionByName(unknown.select(
         "pmt_ref", "order_id", "method", "amount_reported", "paid_at"))
-    flagged = flagged_merchants(lines, payments)
-    headers = order_headers(lines).select("order_id", "merchant_id")
-    held = (fixed_payments.join(headers, "order_id", "inner")
+    flagged = flagged_merchants(lines, payments, headers)
+    held = (fixed_payments.join(headers.select("order_id", "merchant_id"), "order_id", "inner")
             .join(flagged, "merchant_id", "left_semi").select("pmt_ref", "merchant_id"))
 
     ledger_parts = [

@@ -8,10 +8,15 @@ declared types, so a CSV column order never matters.
 
 An export is a Parquet, CSV or JSON file or folder, told by its suffix, so every
 job runs on text exports too.  Text is split over tasks wherever its layout allows.
+
+A folder whose exports name their columns otherwise says so in ``columns.json``:
+``{"raw_transactions": {"txn_id": "transaction no", ...}, ...}`` maps the declared
+names to the folder's own, and every job then runs on it as it is.
 """
 
 from __future__ import annotations
 
+import json
 import warnings
 from dataclasses import dataclass, field
 from functools import reduce
@@ -54,6 +59,7 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
 }
 
 SUFFIXES = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}
+COLUMN_NAMES_FILE = "columns.json"
 NO_VALUE = "\0"
 RAW_EXPORTS = ("raw_transactions", "product_export", "merchant_extract", "payment_export")
 
@@ -78,13 +84,33 @@ def source_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}{SUFFIXES[fmt]}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
+
+
 def find_format(spark: SparkSession, root: str, name: str) -> str:
     """The format in which the folder holds an export; Parquet goes first, and is assumed if there is none."""
-    for fmt in SUFFIXES:
-        path = spark._jvm.org.apache.hadoop.fs.Path(source_path(root, name, fmt))
-        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-            return fmt
-    return "parquet"
+    return next((fmt for fmt in SUFFIXES if _exists(spark, source_path(root, name, fmt))), "parquet")
+
+
+def own_names(spark: SparkSession, root: str) -> dict[str, dict[str, str]]:
+    """Per export, the folder's own name of each declared column that it names otherwise."""
+    path = f"{root.rstrip('/')}/{COLUMN_NAMES_FILE}"
+    names = json.loads(spark.read.text(path, wholetext=True).first()[0]) if _exists(spark, path) else {}
+    unknown = sorted(f"{t}.{c}" for t, columns in names.items() for c in columns if c not in dict(SCHEMAS.get(t, [])))
+    if unknown:
+        raise ValueError(f"{path} names columns that no export declares: {', '.join(unknown)}")
+    return names
+
+
+def _declared_names(raw: DataFrame, own: dict[str, str]) -> DataFrame:
+    """The export under the declared names; a column that merely has the name of a mapped one is left out."""
+    if not own:
+        return raw
+    mapped = [F.col(f"`{theirs.replace('`', '``')}`").alias(ours) for ours, theirs in own.items() if theirs in raw.columns]
+    others = [F.col(f"`{c.replace('`', '``')}`") for c in raw.columns if c not in own and c not in own.values()]
+    return raw.select(*mapped, *others)
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -135,11 +161,7 @@ def _typed(raw: DataFrame, name: str) -> list[Column]:
 
 def read_export(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one export under its declared schema, failing early on missing columns."""
-    fmt = fmt or find_format(spark, root, name)
-    path = source_path(root, name, fmt)
-    raw = read_raw(spark, path, fmt)
-    if _missing(raw, name):
-        raise MissingColumnsError(name, path, _missing(raw, name))
+    raw = checked_exports(spark, root, [name], fmt)[name]
     return raw.select(*_typed(raw, name))
 
 
@@ -183,12 +205,15 @@ class Tables:
 
 
 def checked_exports(spark: SparkSession, root: str, tables=RAW_EXPORTS, fmt: str | None = None) -> dict[str, DataFrame]:
-    """Every export as it is, after the columns of all of them were checked; a missing one raises MissingColumnsError."""
-    raws = {}
+    """Every export as it is but under the declared names, after the columns of all of them were checked.
+
+    A missing one raises MissingColumnsError.
+    """
+    raws, own = {}, own_names(spark, root)
     for name in tables:
         found = fmt or find_format(spark, root, name)
         path = source_path(root, name, found)
-        raws[name] = read_raw(spark, path, found)
+        raws[name] = _declared_names(read_raw(spark, path, found), own.get(name, {}))
         if _missing(raws[name], name):
             raise MissingColumnsError(name, path, _missing(raws[name], name))
     return raws

@@ -26,6 +26,25 @@ def test_gate_gives_the_same_result_on_csv_as_on_parquet(spark, odd, tmp_path):
     assert quality.quality_gate(spark, str(tmp_path)).collect() == quality.quality_gate(spark, odd).collect()
 
 
+def test_jobs_run_on_exports_with_names_of_their_own(spark, odd, tmp_path):
+    own = {"raw_transactions": {"txn_id": "Transaction no.", "status": "order_id", "order_id": "status", "qty": "pieces"},
+           "payment_export": {"amount_reported": "amount"}}
+    for name in quality.GATE_TABLES:
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        names = own.get(name, {})
+        text = rows.select(*[F.col(c).cast("string").alias(names.get(c, c)) for c in rows.columns], F.lit("x").alias("amount_reported")
+                           if name == "payment_export" else F.lit("y").alias("note"))
+        text.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False).csv(f"{tmp_path}/{name}.csv")
+    with pytest.raises(exports.MissingColumnsError, match="txn_id"):
+        quality.quality_gate(spark, str(tmp_path))
+    (tmp_path / "columns.json").write_text(json.dumps(own))
+    assert quality.quality_gate(spark, str(tmp_path)).collect() == quality.quality_gate(spark, odd).collect()
+    (tmp_path / "columns.json").write_text(json.dumps({"raw_transactions": {"txn": "id"}}))
+    with pytest.raises(ValueError, match="raw_transactions.txn"):
+        exports.read_export(spark, str(tmp_path), "raw_transactions")
+
+
 def test_text_survives_and_misfits_are_counted(spark, tmp_path):
     # Made-up values: quotes, breaks, spaces, nothing and empty text.
     labels = ['say "hi"', "two\nlines", " spaced ", "", None, "comma, back\\slash", "日本", "a}b"]
