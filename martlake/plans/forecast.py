@@ -24,6 +24,7 @@ PLAN_END = "2026-11-30"
 SUSPECT_MONTH = "2026-03-01"
 DRAWS = 10000
 BOOTSTRAP_DRAWS = 4000
+PLAN_TABLES = ("series", "summary", "baselines", "draws", "prices")
 
 # Retried orders and delivered lines with their merchant category, as DuckDB CTEs.
 _DEDUPE_CTE = """
@@ -251,13 +252,16 @@ def project_month(spark: SparkSession, root: str, start: str = PLAN_START,
 
 
 def plan_inputs(spark: SparkSession, root: str, draws: int = DRAWS,
-                start: str = PLAN_START, end: str = PLAN_END) -> dict[str, DataFrame]:
-    """Shared planning inputs, each checkpointed once.
+                start: str = PLAN_START, end: str = PLAN_END, saved: str | None = None) -> dict[str, DataFrame]:
+    """Shared planning inputs, each checkpointed once, or read from the folder where a plan saved them.
 
     The long backtest on TOTAL picks the model and supplies its fold errors;
     that model's plan-month projection is every series' baseline; the latest
     spike month's bootstrap supplies the uplift draws.
     """
+    if saved:
+        p = {name: spark.read.parquet(f"{saved.rstrip('/')}/{name}") for name in PLAN_TABLES}
+        return p | {"demand": fc.demand_draws(p["baselines"], p["draws"])}
     t = Tables(spark, root)
     # Deduplicated delivered lines, narrowed to what the series and the prices
     # need, are computed once and feed both.
@@ -275,31 +279,37 @@ def plan_inputs(spark: SparkSession, root: str, draws: int = DRAWS,
     draw_tab = fc.draw_table(errors, ratios, draws).checkpoint(eager=True)
     prices = fc.median_prices(delivered).checkpoint(eager=True)
     demand = fc.demand_draws(baselines, draw_tab)
-    return {"series": series, "summary": summary, "errors": errors, "baselines": baselines,
+    return {"series": series, "summary": summary, "baselines": baselines,
             "draws": draw_tab, "prices": prices, "demand": demand}
 
 
-def demand_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return fc.demand_quantiles(plan_inputs(spark, root)["demand"])
+def save_plan_inputs(inputs: dict[str, DataFrame], target: str) -> None:
+    """Write planning inputs below ``target``, to give to the planning jobs as ``saved``."""
+    for name in PLAN_TABLES:
+        inputs[name].write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
 
 
-def inventory_commitment(spark: SparkSession, root: str) -> DataFrame:
-    p = plan_inputs(spark, root)
+def demand_quantiles(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
+    return fc.demand_quantiles(plan_inputs(spark, root, saved=saved)["demand"])
+
+
+def inventory_commitment(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
+    p = plan_inputs(spark, root, saved=saved)
     return fc.inventory_commitment(p["demand"], p["prices"])
 
 
-def service_level_cost_curve(spark: SparkSession, root: str) -> DataFrame:
-    p = plan_inputs(spark, root)
+def service_level_cost_curve(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
+    p = plan_inputs(spark, root, saved=saved)
     return fc.service_level_cost_curve(p["demand"], p["prices"])
 
 
-def sensitivity_sweeps(spark: SparkSession, root: str) -> DataFrame:
-    p = plan_inputs(spark, root)
+def sensitivity_sweeps(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
+    p = plan_inputs(spark, root, saved=saved)
     return fc.sensitivity_sweeps(p["baselines"], p["draws"], p["prices"])
 
 
-def commitment_tranches(spark: SparkSession, root: str) -> DataFrame:
-    p = plan_inputs(spark, root)
+def commitment_tranches(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
+    p = plan_inputs(spark, root, saved=saved)
     return fc.commitment_tranches(fc.inventory_commitment(p["demand"], p["prices"]),
                                   p["baselines"])
 
@@ -317,8 +327,8 @@ def phantom_spike(spark: SparkSession, root: str, month: str = SUSPECT_MONTH) ->
     return fc.phantom_spike(raw.checkpoint(eager=True), clean.checkpoint(eager=True), month)
 
 
-def weekly_staging(spark: SparkSession, root: str) -> DataFrame:
-    p = plan_inputs(spark, root)
+def weekly_staging(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
+    p = plan_inputs(spark, root, saved=saved)
     commits = fc.inventory_commitment(p["demand"], p["prices"])
     return fc.weekly_staging(p["series"], commits)
 
@@ -330,11 +340,14 @@ def demand_forecast_plan(spark: SparkSession, root: str, target: str | None = No
     Checks the required columns of the three inputs, deduplicates retried
     orders, builds the daily series, races the models on the long backtest,
     sizes the spike by bootstrap, and writes the commitments (CSV), the
-    weekly staging (CSV) and the model race (JSON) under ``target``.
+    weekly staging (CSV) and the model race (JSON) under ``target``.  The
+    planning inputs lie in its folder ``inputs``, so that the other planning
+    jobs can go on from them.
     """
     checked_exports(spark, root, ("raw_transactions", "merchant_extract", "return_log"))
     target = (target or scratch_path(spark, "forecast", "plan", unique=True)).rstrip("/")
-    p = plan_inputs(spark, root)
+    save_plan_inputs(plan_inputs(spark, root), f"{target}/inputs")
+    p = plan_inputs(spark, root, saved=f"{target}/inputs")
     commits = fc.inventory_commitment(p["demand"], p["prices"]).checkpoint(eager=True)
     write_result(commits, f"{target}/commitments", "csv")
     write_result(fc.weekly_staging(p["series"], commits), f"{target}/weekly_staging", "csv")

@@ -9,7 +9,7 @@ import pytest
 
 from martlake.operators import explore as ex
 from martlake.operators import rfm
-from martlake.plans import estate, explore, kpi, quality
+from martlake.plans import estate, explore, forecast, kpi, quality
 
 
 def test_null_rates_count_every_column(spark):
@@ -85,3 +85,18 @@ def test_registered_copies_are_merged_without_losing_rows_or_columns(spark, tmp_
         {"ID": "1", "NAME": "a", "NOTE": None, "server_source": "s1"}, {"ID": "2", "NAME": "b", "NOTE": None, "server_source": "s1"},
         {"ID": "3", "NAME": None, "NOTE": "c", "server_source": "s2"}, {"ID": "4", "NAME": None, "NOTE": None, "server_source": "s3"},
         {"ID": "4", "NAME": None, "NOTE": None, "server_source": "s3"}))
+
+
+def test_planning_jobs_go_on_from_a_saved_plan(spark, sf0001, tmp_path):
+    commits = forecast.demand_forecast_plan(spark, sf0001, str(tmp_path / "plan"))
+    by_series = {r.series: r.asDict() for r in commits.collect()}
+    written = spark.read.option("header", True).csv(f"{tmp_path}/plan/commitments").collect()
+    assert by_series and {r.series for r in written} == set(by_series)
+    saved = f"{tmp_path}/plan/inputs"
+    # The folder of exports doesn't exist, so nothing but the saved inputs can be read.
+    again = forecast.inventory_commitment(spark, "/no/exports", saved)
+    assert {r.series: r.asDict() for r in again.collect()} == by_series
+    quantiles = forecast.demand_quantiles(spark, "/no/exports", saved)
+    assert {r.series for r in quantiles.collect()} >= set(by_series)
+    for job in (forecast.service_level_cost_curve, forecast.sensitivity_sweeps, forecast.commitment_tranches, forecast.weekly_staging):
+        assert job(spark, "/no/exports", saved).count() > 0
