@@ -15,7 +15,7 @@ from martlake.operators import quality as q
 from martlake.operators import warehouse as wh
 from martlake.operators.orders import order_headers
 from martlake.session import scratch_path
-from martlake.sources.exports import Tables, checked_exports, source_path
+from martlake.sources.exports import Tables, checked_exports, find_format, source_path
 from martlake.sources.sinks import file_sha256, write_result
 
 GATE_TABLES = ("raw_transactions", "product_export", "merchant_extract", "payment_export",
@@ -526,9 +526,8 @@ def evidence_snapshot(spark: SparkSession, root: str, target: str | None = None)
     """
     target = (target or scratch_path(spark, "evidence", unique=True)).rstrip("/")
     t = Tables(spark, root)
-    source = source_path(root, "payment_export")
-    received = spark.read.parquet(source).select(
-        "pmt_ref", "order_id", "method", "amount_reported", "paid_at", F.col("_metadata.file_path").alias("path"))
+    source = source_path(root, "payment_export", find_format(spark, root, "payment_export"))
+    received = t.payments.withColumn("path", F.input_file_name())
     headers = order_headers(t.lines).select("order_id", "merchant_id")
     flagged = q.flagged_merchants(t.lines, t.payments)
     snap = received.join(headers, "order_id").join(flagged, "merchant_id", "left_semi")

@@ -40,6 +40,8 @@ def test_jobs_run_on_exports_with_names_of_their_own(spark, odd, tmp_path):
         quality.quality_gate(spark, str(tmp_path))
     (tmp_path / "columns.json").write_text(json.dumps(own))
     assert quality.quality_gate(spark, str(tmp_path)).collect() == quality.quality_gate(spark, odd).collect()
+    held, expected = (quality.evidence_snapshot(spark, folder).drop("source_sha256") for folder in (str(tmp_path), odd))
+    assert held.exceptAll(expected).isEmpty() and expected.exceptAll(held).isEmpty()
     (tmp_path / "columns.json").write_text(json.dumps({"raw_transactions": {"txn": "id"}}))
     with pytest.raises(ValueError, match="raw_transactions.txn"):
         exports.read_export(spark, str(tmp_path), "raw_transactions")
