@@ -11,8 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.functions.columns import clean_status, line_net, month_start, whole_days_between
-from martlake.operators.orders import distinct_lines
+from martlake.functions.columns import clean_status, line_net, month_start, quarter_start, whole_days_between
+from martlake.operators.forecast import dedupe_retried_orders
+from martlake.operators.orders import distinct_lines, order_values
+from martlake.operators.ranking import exact_quantiles
 
 COMMISSION = 0.11
 WINDOW_DAYS = 90
@@ -51,9 +53,12 @@ def snapshot_days(lines: DataFrame, days: int = WINDOW_DAYS) -> list:
     return sorted(r["day"] for r in months.crossJoin(latest).where(full).select("day").collect())
 
 
-def customer_features(lines: DataFrame, returns: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+def customer_features(lines: DataFrame, returns: DataFrame, days: int = WINDOW_DAYS,
+                      snapshots: list | None = None) -> DataFrame:
     """Features of every customer at the start of each month, and whether they buy in the next ``days`` days.
 
+    ``snapshots`` names other days, in ascending order, to work them out for.
+
     A feature only uses lines ordered and exported before its snapshot, so a
     line that arrives late never changes it.  Cancelled lines don't count.
 
@@ -61,7 +66,7 @@ def customer_features(lines: DataFrame, returns: DataFrame, days: int = WINDOW_D
     over a customer's snapshots give the features.  Only the two windows of
     ``days`` days repeat a line, for the few snapshots that they hold.
     """
-    found = snapshot_days(lines, days)
+    found = snapshot_days(lines, days) if snapshots is None else snapshots
     snapshots = F.array(*[F.lit(d).cast("timestamp_ntz") for d in found]).cast("array<timestamp_ntz>")
     span = F.expr(f"INTERVAL {days} DAYS")
 
@@ -165,3 +170,81 @@ def day_completeness(lines: DataFrame) -> DataFrame:
         *[(F.lit(100.0) * F.coalesce(F.sum(F.when(F.col("late") <= n, F.col("n"))), F.lit(0)) / F.max("lines"))
           .alias(f"pct_{n}d") for n in (0, 1, 7, 30)],
         F.min(F.when(100 * F.col("arrived") >= 99 * F.col("lines"), F.col("late"))).cast("long").alias("days_to_99"))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance (lift above 1).
+
+    Cancelled orders don't count.  An order is as many pairs as its products
+    make, so the work follows the size of the result.
+    """
+    orders = order_values(lines).where(~F.col("status").isin("cancelled", "canceled")).select("order_id")
+    baskets = lines.select("order_id", "product_id").distinct().join(orders, "order_id")
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("sold"))
+    pairs = (baskets.withColumnRenamed("product_id", "product_a")
+             .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    return (pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("sold").alias("orders_a")), "product_a")
+            .join(sold.select(F.col("product_id").alias("product_b"), F.col("sold").alias("orders_b")), "product_b")
+            .crossJoin(orders.agg(F.count(F.lit(1)).alias("_all")))
+            .select("product_a", "product_b", "orders", "orders_a", "orders_b",
+                    (F.col("orders") * F.col("_all") / (F.col("orders_a").cast("double") * F.col("orders_b")))
+                    .alias("lift")))
+
+
+def match_payments(lines: DataFrame, payments: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """What every order owes and what was paid for it, with the outcome to act on.
+
+    The second copy of a retried order isn't owed, unless one payment alone covers
+    both copies: then the customer meant to buy twice.  Payments for unknown
+    orders are kept, with nothing due.
+    """
+    single = payments.dropDuplicates(["pmt_ref"])
+    paid = single.groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount_reported").alias("paid"))
+    retries = dedupe_retried_orders(lines)
+    owed = retries["kept"].groupBy("order_id").agg(F.sum(line_net()).alias("owed"))
+    orders = order_values(lines).select("order_id", "status", "value")
+    meant = (single.join(retries["dropped"].select("order_id").distinct(), "order_id").join(orders, "order_id")
+             .where(F.abs(F.col("amount_reported") - F.col("value")) <= tolerance)
+             .select("order_id", F.lit(True).alias("_meant")).distinct())
+    due = (F.when(F.col("status").isin("cancelled", "canceled"), 0.0)
+           .when(F.col("_meant"), F.col("value")).otherwise(F.col("owed")))
+    both = (orders.join(owed, "order_id").join(meant, "order_id", "left")
+            .select("order_id", due.alias("due"), F.lit(True).alias("_known")).join(paid, "order_id", "full")
+            .select("order_id", F.coalesce("payments", F.lit(0)).alias("payments"),
+                    F.coalesce("due", F.lit(0.0)).alias("due"), F.coalesce("paid", F.lit(0.0)).alias("paid"), "_known"))
+    difference = F.col("paid") - F.col("due")
+    outcome = (F.when(F.col("_known").isNull(), "unknown_order").when(F.abs(difference) < tolerance, "settled")
+               .when(F.col("payments") == 0, "unpaid").when(difference > 0, "overpaid").otherwise("underpaid"))
+    return both.select("order_id", "payments", "due", "paid", difference.alias("difference"), outcome.alias("outcome"))
+
+
+def merchant_scorecard(orders: DataFrame, returns: DataFrame, changes: DataFrame) -> DataFrame:
+    """Sales, growth, cancellations, returns and delivery time of each merchant per quarter.
+
+    ``orders`` are order values and ``changes`` the log of their status.  Growth
+    needs sales in the calendar quarter before; the median delivery time leaves
+    out orders whose delivery isn't logged.
+    """
+    arrived = changes.where(clean_status("status") == "delivered").groupBy("order_id").agg(
+        F.min("changed_at").alias("_arrived"))
+    returned = returns.select("order_id", F.lit(True).alias("_returned")).distinct()
+    delivered = F.col("status") == "delivered"
+    days = F.timestamp_diff("MICROSECOND", F.col("order_ts"), F.col("_arrived")) / F.lit(86400e6)
+    rated = (orders.join(arrived, "order_id", "left").join(returned, "order_id", "left")
+             .select("merchant_id", quarter_start("order_ts").alias("quarter"), "status", "value", "_returned",
+                     F.when(delivered, days).alias("days")).checkpoint())
+    quarters = rated.groupBy("merchant_id", "quarter").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(delivered).alias("delivered"),
+        F.coalesce(F.sum(F.when(delivered, F.col("value"))), F.lit(0.0)).alias("sales"),
+        F.count_if(F.col("status").isin("cancelled", "canceled")).alias("_cancelled"),
+        F.count_if(delivered & F.col("_returned").isNotNull()).alias("_returned"))
+    earlier = Window.partitionBy("merchant_id").orderBy("quarter")
+    previous = F.when((F.lag("quarter").over(earlier) == F.add_months("quarter", -3))
+                      & (F.lag("sales").over(earlier) > 0), F.lag("sales").over(earlier))
+    medians = exact_quantiles(rated, "days", {"median_days": 0.5}, ["merchant_id", "quarter"])
+    return quarters.withColumn("_previous", previous).join(medians, ["merchant_id", "quarter"], "left").select(
+        "merchant_id", "quarter", "orders", "delivered", "sales",
+        (100 * (F.col("sales") - F.col("_previous")) / F.col("_previous")).alias("growth_pct"),
+        (100 * F.col("_cancelled") / F.col("orders")).alias("cancelled_pct"),
+        F.try_divide(100 * F.col("_returned"), F.col("delivered")).alias("returned_pct"), "median_days")

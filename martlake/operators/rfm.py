@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.functions.columns import whole_days_between
+from martlake.functions.columns import month_start, whole_days_between
 from martlake.operators.ranking import exact_quantiles, rank_rows
 
 REFERENCE_TIME = "2026-07-01 00:00:00"
@@ -68,28 +68,32 @@ def measure_histograms(rows: DataFrame, measures: tuple[str, ...], bins: int = 4
         (F.col("low") + F.col("bin") * width).alias("upper"), F.coalesce("customers", F.lit(0)).alias("customers"))
 
 
-def rfm_scores(base: DataFrame) -> DataFrame:
-    """R, F, M in 1..5 and FM = ceil((F + M) / 2)."""
-    long = base.select(F.explode(F.array(
+def rfm_scores(base: DataFrame, by: tuple[str, ...] = (), tolerance: float = 0.0) -> DataFrame:
+    """R, F, M in 1..5 and FM = ceil((F + M) / 2).
+
+    ``by`` scores each group of customers on its own, such as those of one
+    snapshot.  An edge within ``tolerance`` of a value counts as equal to it.
+    """
+    long = base.select(*by, F.explode(F.array(
         F.struct(F.lit("r").alias("metric"), F.col("recency_days").cast("double").alias("v")),
         F.struct(F.lit("m").alias("metric"), F.col("monetary").cast("double").alias("v")))
-    ).alias("e")).select("e.*")
-    edges = exact_quantiles(long, "v", EDGE_PROBS, ["metric"])
-    wide = edges.groupBy().pivot("metric", ["r", "m"]).agg(
+    ).alias("e")).select(*by, "e.*")
+    edges = exact_quantiles(long, "v", EDGE_PROBS, [*by, "metric"])
+    wide = edges.groupBy(*by).pivot("metric", ["r", "m"]).agg(
         *[F.first(k).alias(k) for k in EDGE_PROBS])
     ranked = rank_rows(base, [F.col("frequency").asc(), F.col("customer_id").asc()],
-                       rank_col="_k", size_col="_n")
-    j = ranked.crossJoin(F.broadcast(wide))
+                       by, rank_col="_k", size_col="_n")
+    j = ranked.join(F.broadcast(wide), list(by)) if by else ranked.crossJoin(F.broadcast(wide))
 
     def below(value, prefix):
-        return reduce(lambda a, b: a + b, [F.when(F.col(f"{prefix}_{k}") < F.col(value), 1)
+        return reduce(lambda a, b: a + b, [F.when(F.col(f"{prefix}_{k}") < F.col(value) - tolerance, 1)
                                            .otherwise(0) for k in EDGE_PROBS])
     m = (F.lit(1) + below("monetary", "m")).cast("int")
     r = (F.lit(5) - below("recency_days", "r")).cast("int")
     n, k = F.col("_n"), F.col("_k")
     f = F.when(n == 1, F.lit(1)).otherwise(
         F.greatest(F.lit(1), ((F.lit(5) * (k - 1) + n - 2) / (n - 1)).cast("long"))).cast("int")
-    out = j.select("customer_id", "recency_days", "frequency", "monetary",
+    out = j.select(*by, "customer_id", "recency_days", "frequency", "monetary",
                    r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))
     return out.withColumn("fm_score", ((F.col("f_score") + F.col("m_score") + 1) / 2)
                           .cast("int"))
@@ -108,6 +112,38 @@ def rfm_segments(scores: DataFrame, rules=SEGMENT_RULES) -> DataFrame:
     return scores.withColumn("segment", segment_expr(rules))
 
 
+def monthly_base(orders: DataFrame, end: str = REFERENCE_TIME) -> DataFrame:
+    """``rfm_base`` of delivered orders at the first of every month up to ``end``, with the month as ``snapshot``.
+
+    An order counts from the first snapshot after it.  Orders are summed per
+    customer and month first, and running totals give the rest.
+    """
+    last = F.to_timestamp_ntz(F.lit(end)).cast("date")
+    months = (orders.where("status = 'delivered'")
+              .groupBy("customer_id", F.add_months(month_start("order_ts"), 1).alias("snapshot"))
+              .agg(F.max("order_ts").alias("latest"), F.count_distinct("order_id").alias("frequency"),
+                   F.sum("value").alias("monetary")).where(F.col("snapshot") <= last))
+    present = months.groupBy("customer_id").agg(F.min("snapshot").alias("_first")).select(
+        "customer_id", F.explode(F.sequence("_first", last, F.expr("INTERVAL 1 MONTH"))).alias("snapshot"))
+    so_far = Window.partitionBy("customer_id").orderBy("snapshot")
+    return present.join(months, ["customer_id", "snapshot"], "left").select(
+        "snapshot", "customer_id",
+        whole_days_between(F.max("latest").over(so_far), F.col("snapshot").cast("timestamp_ntz")).alias("recency_days"),
+        F.sum("frequency").over(so_far).alias("frequency"), F.sum("monetary").over(so_far).alias("monetary"))
+
+
+def segment_moves(segments: DataFrame) -> DataFrame:
+    """Customers and their value by month and by segment before and after.
+
+    Takes the segments of every customer at each monthly snapshot.  Customers in
+    their first month come from no segment.
+    """
+    before = F.lag("segment").over(Window.partitionBy("customer_id").orderBy("snapshot"))
+    return segments.withColumn("from_segment", before).groupBy(
+        "snapshot", "from_segment", F.col("segment").alias("to_segment")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("value"))
+
+
 def segment_summary(segments: DataFrame) -> DataFrame:
     per = segments.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("revenue"),

@@ -1,4 +1,4 @@
-"""Jobs on merchant payouts, customer features, channels, campaigns and the export's delay.
+"""Jobs on merchants, payments, prices, baskets, channels, campaigns and what customers will buy.
 
 Each job takes a session and the folder holding the exports.  The ``*_SQL``
 constants state the same results in DuckDB SQL over views named like the
@@ -8,14 +8,18 @@ source tables; the test suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.operators import commerce as c
+from martlake.operators import pricing
+from martlake.operators import propensity
 from martlake.operators import quality as q
 from martlake.operators.forecast import dedupe_retried_orders
 from martlake.operators.orders import order_values
 from martlake.plans import quality as gate
 from martlake.plans.explore import ORDER_VALUES_CTE
 from martlake.plans.forecast import _DEDUPE_CTE
+from martlake.plans.warehouse import sql_clean_category
 from martlake.session import scratch_path
 from martlake.sources.exports import Tables
 
@@ -89,6 +93,79 @@ SELECT day, count(*) AS lines, 100.0 * count(*) FILTER (WHERE late <= 0) / count
 FROM l GROUP BY 1
 """
 
+BOUGHT_TOGETHER_SQL = "WITH " + ORDER_VALUES_CTE + """,
+o AS (SELECT order_id FROM ov WHERE status NOT IN ('cancelled', 'canceled')),
+b AS (SELECT DISTINCT order_id, product_id FROM dl JOIN o USING (order_id)),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders, sa.n AS orders_a, sb.n AS orders_b,
+       orders * (SELECT count(*) FROM o) / (sa.n * sb.n) AS lift
+FROM p JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b
+"""
+
+MATCH_PAYMENTS_SQL = "WITH " + _DEDUPE_CTE + """,
+o AS (SELECT order_id, lower(trim(arg_min(status, (order_ts_utc, txn_id)))) AS status,
+             sum(qty * unit_price * (1 - discount)) AS total FROM dl GROUP BY 1),
+w AS (SELECT order_id, sum(qty * unit_price * (1 - discount)) AS owed FROM kept GROUP BY 1),
+p AS (SELECT DISTINCT ON (pmt_ref) order_id, amount_reported AS amount FROM payment_export),
+a AS (SELECT order_id, count(*) AS payments, sum(amount) AS paid FROM p GROUP BY 1),
+d AS (SELECT order_id, CASE WHEN status IN ('cancelled', 'canceled') THEN 0
+             WHEN EXISTS (SELECT 1 FROM p WHERE p.order_id = o.order_id AND abs(amount - total) <= 0.01) THEN total
+             ELSE owed END AS due FROM o JOIN w USING (order_id)),
+m AS (SELECT order_id, coalesce(payments, 0) AS payments, coalesce(due, 0) AS due, coalesce(paid, 0) AS paid,
+             coalesce(paid, 0) - coalesce(due, 0) AS difference, due IS NOT NULL AS known
+      FROM d FULL JOIN a USING (order_id))
+SELECT * EXCLUDE known, CASE WHEN NOT known THEN 'unknown_order' WHEN abs(difference) < 0.01 THEN 'settled'
+       WHEN payments = 0 THEN 'unpaid' WHEN difference > 0 THEN 'overpaid' ELSE 'underpaid' END AS outcome FROM m
+"""
+
+MERCHANT_SCORECARD_SQL = "WITH " + _DEDUPE_CTE + """,
+o AS (SELECT order_id, min(order_ts_utc) AS order_ts, arg_min(merchant_id, (order_ts_utc, txn_id)) AS merchant_id,
+             lower(trim(arg_min(status, (order_ts_utc, txn_id)))) AS status,
+             sum(qty * unit_price * (1 - discount)) AS value FROM kept GROUP BY 1),
+a AS (SELECT order_id, min(changed_at) AS arrived FROM order_status_log
+      WHERE lower(trim(status)) = 'delivered' GROUP BY 1),
+q AS (SELECT merchant_id, CAST(date_trunc('quarter', order_ts) AS DATE) AS quarter, count(*) AS orders,
+             count(*) FILTER (status = 'delivered') AS delivered,
+             coalesce(sum(value) FILTER (status = 'delivered'), 0) AS sales,
+             100.0 * count(*) FILTER (status IN ('cancelled', 'canceled')) / count(*) AS cancelled_pct,
+             100.0 * count(*) FILTER (status = 'delivered' AND order_id IN (SELECT order_id FROM return_log))
+                 / nullif(count(*) FILTER (status = 'delivered'), 0) AS returned_pct,
+             quantile_cont(epoch_us(arrived - order_ts) / 86400e6, 0.5) FILTER (status = 'delivered') AS median_days
+      FROM o LEFT JOIN a USING (order_id) GROUP BY ALL)
+SELECT q.*, CASE WHEN p.sales > 0 THEN 100 * (q.sales - p.sales) / p.sales END AS growth_pct
+FROM q LEFT JOIN q p ON p.merchant_id = q.merchant_id AND p.quarter = q.quarter - INTERVAL 3 MONTH
+"""
+
+PRICE_HISTORY_SQL = """
+WITH m AS (SELECT product_id, order_ts_utc AS t, arg_max(unit_price, txn_id) AS unit_price,
+                  count(DISTINCT txn_id) AS n FROM raw_transactions WHERE unit_price > 0 GROUP BY ALL),
+c AS (SELECT *, unit_price IS DISTINCT FROM lag(unit_price) OVER (PARTITION BY product_id ORDER BY t) AS begins FROM m),
+g AS (SELECT *, sum(begins::INT) OVER (PARTITION BY product_id ORDER BY t) AS period FROM c),
+p AS (SELECT product_id, period, min(t) AS valid_from, any_value(unit_price) AS unit_price,
+             CAST(sum(n) AS BIGINT) AS lines FROM g GROUP BY ALL)
+SELECT product_id, valid_from, lead(valid_from) OVER (PARTITION BY product_id ORDER BY period) AS valid_to,
+       unit_price, lines FROM p
+"""
+
+REVENUE_BRIDGE_SQL = "WITH " + _DEDUPE_CTE + f""",
+c AS (SELECT legacy_id AS merchant_id, arg_min({sql_clean_category("category")}, merchant_key) AS category
+      FROM merchant_extract GROUP BY 1),
+s AS (SELECT category, product_id, CAST(date_trunc('quarter', order_ts_utc) AS DATE) AS quarter,
+             sum(qty * unit_price * (1 - discount)) AS sales, sum(qty) AS units
+      FROM kept LEFT JOIN c USING (merchant_id) WHERE lower(trim(status)) = 'delivered' AND qty >= 1 GROUP BY ALL),
+b AS (SELECT coalesce(n.quarter, CAST(o.quarter + INTERVAL 3 MONTH AS DATE)) AS quarter,
+             CASE WHEN n.quarter IS NULL THEN o.category ELSE n.category END AS category,
+             n.sales AS s1, n.units AS u1, o.sales AS s0, o.units AS u0
+      FROM s n FULL JOIN s o ON n.category IS NOT DISTINCT FROM o.category AND n.product_id = o.product_id
+           AND n.quarter = CAST(o.quarter + INTERVAL 3 MONTH AS DATE))
+SELECT quarter, category, coalesce(sum(s1), 0) AS sales, coalesce(sum(s0), 0) AS previous_sales,
+       coalesce(sum((s1 / u1 - s0 / u0) * u1), 0) AS price_effect, coalesce(sum((u1 - u0) * s0 / u0), 0) AS volume_effect,
+       coalesce(sum(s1) FILTER (u0 IS NULL), 0) AS gained, coalesce(-sum(s0) FILTER (u1 IS NULL), 0) AS lost
+FROM b WHERE quarter <= (SELECT max(quarter) FROM s) GROUP BY ALL
+"""
+
 
 def merchant_settlement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Monthly payout statements, written as a table under ``target``, which a rerun replaces."""
@@ -124,3 +201,67 @@ def campaign_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
 def day_completeness(spark: SparkSession, root: str) -> DataFrame:
     """How long after an order day its lines keep arriving."""
     return c.day_completeness(Tables(spark, root).lines)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Which products are bought in the same order more often than by chance, for bundles and recommendations."""
+    return c.bought_together(Tables(spark, root).lines)
+
+
+def match_payments(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every order with what it owes and what was paid, written as a table under ``target``, which a rerun replaces."""
+    t = Tables(spark, root)
+    target = target or scratch_path(spark, "receivables", unique=True)
+    c.match_payments(t.lines, t.payments).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def merchant_scorecard(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Quarterly review of all merchants, written as a table under ``target``, which a rerun replaces."""
+    t = Tables(spark, root)
+    target = target or scratch_path(spark, "scorecard", unique=True)
+    orders = order_values(dedupe_retried_orders(t.lines)["kept"])
+    c.merchant_scorecard(orders, t.returns, t["order_status_log"]).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The price of every product at any time, to check lines against the price of their day."""
+    return pricing.price_history(Tables(spark, root).lines)
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Why each category's delivered revenue changed from quarter to quarter."""
+    t = Tables(spark, root)
+    return pricing.revenue_bridge(dedupe_retried_orders(t.lines)["kept"], t.merchants)
+
+
+def predict_purchases(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Chance of every customer to buy within 90 days, for a past month as a test and for today.
+
+    The test month is rated by a model that only saw labels complete by then.
+    Today's customers are rated by one that learned from all labelled months.
+    ``target`` gets the features, that last model, a report on the test and the
+    ratings; a rerun replaces them.  Raises ValueError if no snapshot lies 90
+    days before the test month.
+    """
+    t = Tables(spark, root)
+    target = target or scratch_path(spark, "purchases", unique=True)
+    labelled = c.snapshot_days(t.lines)
+    today = t.lines.agg(F.date_add(F.max("order_ts_utc").cast("date"), 1).alias("day")).first()["day"]
+    c.customer_features(t.lines, t.returns, snapshots=[*labelled, today]).withColumn(
+        "buys_next_90d", F.when(F.col("snapshot") != F.lit(today), F.col("buys_next_90d"))).write.mode(
+        "overwrite").parquet(f"{target}/features")
+    features = spark.read.parquet(f"{target}/features")
+    test = features.where("buys_next_90d is not null").agg(F.max("snapshot").alias("day")).first()["day"]
+    if test is None:
+        raise ValueError("no snapshot is old enough to learn from")
+    before = propensity.fit_purchases(features.where(F.col("snapshot") <= F.date_sub(F.lit(test), c.WINDOW_DAYS)))
+    model = propensity.fit_purchases(features)
+    model.write().overwrite().save(f"{target}/model")
+    tested = propensity.rate_purchases(before, features.where(F.col("snapshot") == F.lit(test)))
+    rated = propensity.rate_purchases(model, features.where(F.col("snapshot") == F.lit(today)))
+    tested.unionByName(rated).write.mode("overwrite").parquet(f"{target}/ratings")
+    ratings = spark.read.parquet(f"{target}/ratings")
+    propensity.rating_report(ratings).write.mode("overwrite").parquet(f"{target}/report")
+    return ratings

@@ -14,6 +14,19 @@ from martlake.operators.orders import order_values
 from martlake.plans.explore import ORDER_VALUES_CTE
 from martlake.sources.exports import Tables
 
+_SEGMENTS_CTE = """segs AS (SELECT *, CASE
+    WHEN r_score >= 4 AND fm_score >= 4 THEN 'Champions'
+    WHEN r_score <= 2 AND m_score >= 4 THEN 'Can''t Lose Them'
+    WHEN r_score <= 2 AND fm_score >= 3 THEN 'At Risk'
+    WHEN fm_score >= 4 THEN 'Loyal Customers'
+    WHEN r_score >= 4 AND f_score <= 1 THEN 'New Customers'
+    WHEN r_score >= 3 AND fm_score >= 2 THEN 'Potential Loyalist'
+    WHEN r_score >= 3 AND fm_score <= 2 THEN 'Promising'
+    WHEN r_score = 3 THEN 'Need Attention'
+    WHEN r_score = 2 THEN 'About to Sleep'
+    WHEN r_score <= 2 AND fm_score <= 2 THEN 'Hibernating'
+    ELSE 'Lost' END AS segment FROM seg)"""
+
 RFM_CTE = ORDER_VALUES_CTE + """,
 base AS (SELECT customer_id,
                 CAST(floor(epoch_us(TIMESTAMP '2026-07-01 00:00:00' - max(order_ts)) / 86400e6)
@@ -36,19 +49,7 @@ sc AS (SELECT b.*,
                    + (m4 < monetary)::INT AS INT) AS m_score
        FROM base b, edges),
 seg AS (SELECT *, CAST(ceil((f_score + m_score) / 2.0) AS INT) AS fm_score FROM sc),
-segs AS (SELECT *, CASE
-    WHEN r_score >= 4 AND fm_score >= 4 THEN 'Champions'
-    WHEN r_score <= 2 AND m_score >= 4 THEN 'Can''t Lose Them'
-    WHEN r_score <= 2 AND fm_score >= 3 THEN 'At Risk'
-    WHEN fm_score >= 4 THEN 'Loyal Customers'
-    WHEN r_score >= 4 AND f_score <= 1 THEN 'New Customers'
-    WHEN r_score >= 3 AND fm_score >= 2 THEN 'Potential Loyalist'
-    WHEN r_score >= 3 AND fm_score <= 2 THEN 'Promising'
-    WHEN r_score = 3 THEN 'Need Attention'
-    WHEN r_score = 2 THEN 'About to Sleep'
-    WHEN r_score <= 2 AND fm_score <= 2 THEN 'Hibernating'
-    ELSE 'Lost' END AS segment FROM seg)
-"""
+""" + _SEGMENTS_CTE
 
 RFM_BASE_SQL = "WITH " + RFM_CTE + " SELECT * FROM base"
 
@@ -124,6 +125,25 @@ SELECT enrolled, count(*) AS customers,
 FROM s GROUP BY 1
 """
 
+SEGMENT_MOVES_SQL = "WITH " + ORDER_VALUES_CTE + f""",
+d AS (SELECT * FROM ov WHERE status = 'delivered'),
+t AS (SELECT unnest(range(date_trunc('month', (SELECT min(order_ts) FROM d))::TIMESTAMP + INTERVAL 1 MONTH,
+                          TIMESTAMP '2026-07-02 00:00:00', INTERVAL 1 MONTH)) AS s),
+base AS (SELECT s, customer_id, floor(epoch_us(s - max(order_ts)) / 86400e6) AS recency_days, count(*) AS frequency,
+                sum(value) AS monetary FROM t JOIN d ON order_ts < s GROUP BY s, customer_id),
+edges AS (SELECT s, quantile_cont(recency_days::DOUBLE, [0.2, 0.4, 0.6, 0.8]) AS re,
+                 quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS me, count(*) AS n FROM base GROUP BY 1),
+sc AS (SELECT s, customer_id, monetary, 5 - len(list_filter(re, lambda e: e < recency_days - 1e-6)) AS r_score,
+              CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * (row_number() OVER (
+                   PARTITION BY s ORDER BY frequency, customer_id) - 1) / (n - 1))) END AS f_score,
+              1 + len(list_filter(me, lambda e: e < monetary - 1e-6)) AS m_score FROM base JOIN edges USING (s)),
+seg AS (SELECT *, ceil((f_score + m_score) / 2) AS fm_score FROM sc),
+{_SEGMENTS_CTE},
+f AS (SELECT s, segment, monetary, lag(segment) OVER (PARTITION BY customer_id ORDER BY s) AS from_segment FROM segs)
+SELECT CAST(s AS DATE) AS snapshot, from_segment, segment AS to_segment, count(*) AS customers, sum(monetary) AS value
+FROM f GROUP BY ALL
+"""
+
 
 def _segments(t: Tables) -> DataFrame:
     return r.rfm_segments(r.rfm_scores(r.rfm_base(order_values(t.lines))))
@@ -183,3 +203,9 @@ def rfm_histograms(spark: SparkSession, root: str) -> DataFrame:
     """How recency, frequency and spend are spread over customers."""
     base = r.rfm_base(order_values(Tables(spark, root).lines)).checkpoint()
     return r.measure_histograms(base, ("recency_days", "frequency", "monetary"))
+
+
+def segment_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly moves of customers between segments, to see which valuable ones are slipping away."""
+    base = r.monthly_base(order_values(Tables(spark, root).lines)).checkpoint()
+    return r.segment_moves(r.rfm_segments(r.rfm_scores(base, by=("snapshot",), tolerance=1e-6)))
