@@ -26,6 +26,7 @@ task, capped or sampled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ FREQUENT = 8
 BLOCK_SETS = 96
 BLOCK_SHINGLES = 1 << 20
 FRAGMENT_COLUMNS = 4096
+KEY_PARTS = 4
+KEY_COLUMNS = [f"keys{k}" for k in range(KEY_PARTS)]
 _SCHEME = np.uint64(0xA24BAED4963EE407)
 
 
@@ -142,10 +145,11 @@ def _cut_documents(width: int, percent: int, frequent: np.ndarray):
                 hub = who[at][back]
                 shared = hub != who
                 near = np.unique(np.stack([who[shared], hub[shared]], 1), axis=0)
+                dealt = [at[keys[at] % KEY_PARTS == k] for k in range(KEY_PARTS)]
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], part["row_key"], pa.array(sizes), pa.array(ids), _lists(keys[at], who[at], len(sets)),
-                    _lists(ids[near[:, 1]], near[:, 0], len(sets))],
-                    names=["doc_id", "row_key", "n_shingles", "set_id", "keys", "near"])
+                    part["doc_id"], part["row_key"], pa.array(sizes), pa.array(ids),
+                    _lists(ids[near[:, 1]], near[:, 0], len(sets)), *[_lists(keys[a], who[a], len(sets)) for a in dealt]],
+                    names=["doc_id", "row_key", "n_shingles", "set_id", "near", *KEY_COLUMNS])
     return cut
 
 
@@ -318,14 +322,15 @@ def _similar_rows(docs: DataFrame, width: int, percent: int, count_links: bool =
     Without ``count_links``, n_links is of no use, but near copies of one text need no comparison with each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _row_key().alias("row_key"))
-    segments = docs.mapInArrow(_cut_documents(width, percent, frequent_shingles(docs, width)),
-                               "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>, near array<long>")
+    segments = docs.mapInArrow(_cut_documents(width, percent, frequent_shingles(docs, width)), ", ".join([
+        "doc_id long, row_key long, n_shingles long, set_id long, near array<long>", *[f"{c} array<long>" for c in KEY_COLUMNS]]))
     with short_lived(segments) as segments:
         cut = stored(segments.select("doc_id", "row_key", "n_shingles", "set_id"))
-        stars = (segments.select("set_id", F.explode("keys").alias("key"))
-                 .repartition("key").sortWithinPartitions("key").mapInArrow(_stars, "a long, b long"))
-        near = segments.select(F.explode("near").alias("a"), F.col("set_id").alias("b"))
-        candidates = stored(stars.union(near).distinct())
+        # Keys are by far the most rows, so only a part of them is on the way between tasks at any time.
+        stars = [stored(segments.select("set_id", F.explode(c).alias("key")).repartition("key").sortWithinPartitions("key")
+                        .mapInArrow(_stars, "a long, b long").distinct()) for c in KEY_COLUMNS]
+        near = stored(segments.select(F.explode("near").alias("a"), F.col("set_id").alias("b")))
+    candidates = reduce(DataFrame.union, stars, near)
     sets = (cut.where("n_shingles > 0").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"),
                  F.coalesce(F.min(F.when(F.col("doc_id").isNotNull(), F.col("row_key"))), F.min("row_key")).alias("row_key"),

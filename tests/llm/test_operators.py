@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm import bpe, chat, html_text, kd_shards, mixing, nearest, quality_rules, similarity_join, token_counts
 from martlake.llm import toxicity
+from martlake.llm.common import stored
 
 DOCS = "doc_id long, text string, lang string, source string, keys string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "so", "ti") for b in ("", "ba", "de", "fu", "gi", "ho", "ju")]
@@ -86,6 +87,14 @@ def test_near_copies_of_one_text_are_not_compared_with_each_other(spark, monkeyp
     assert compared == [200, 0]
 
 
+def test_stored_tables_leave_no_shuffled_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    rows = stored(spark.range(1000).repartition(7, "id").groupBy((F.col("id") % 10).alias("k")).count())
+    assert disk.getAllFiles().size() <= before
+    assert rows.count() == 10
+
+
 def test_similarity_join_links_through_a_text_without_doc_id(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [" ".join([f"x{i}" for i in range(n)] + words[n:]) for n in (0, 4, 8)]
