@@ -64,7 +64,8 @@ def customer_features(lines: DataFrame, returns: DataFrame, days: int = WINDOW_D
 
     Each line is counted at the first snapshot that knows it, and running sums
     over a customer's snapshots give the features.  Only the two windows of
-    ``days`` days repeat a line, for the few snapshots that they hold.
+    ``days`` days repeat a line, for the few snapshots that they hold.  Snapshots
+    at which nothing changes are filled in last, from the one before them.
     """
     found = snapshot_days(lines, days) if snapshots is None else snapshots
     snapshots = F.array(*[F.lit(d).cast("timestamp_ntz") for d in found]).cast("array<timestamp_ntz>")
@@ -89,24 +90,29 @@ def customer_features(lines: DataFrame, returns: DataFrame, days: int = WINDOW_D
         .distinct())
     following = bought.select("customer_id", F.explode(F.filter(
         snapshots, lambda s: (s <= F.col("order_ts_utc")) & (F.col("order_ts_utc") < s + span))).alias("snapshot"))
-    present = spent.groupBy("customer_id").agg(F.min("snapshot").alias("_first")).select(
-        "customer_id", F.explode(F.filter(snapshots, lambda s: s >= F.col("_first"))).alias("snapshot"))
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*customer).agg(F.count(F.lit(1)).alias(name))
 
     parts = [spent, counted(orders, "orders"), counted(returned, "returned_orders"), counted(recent, "orders_90d"),
-             counted(following, "next"), present]
+             counted(following, "next")]
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*customer).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("value", "orders", "returned_orders", "orders_90d", "next")],
         F.max("latest").alias("latest"))
     so_far = Window.partitionBy("customer_id").orderBy("snapshot")
-    return merged.select(
-        F.col("snapshot").cast("date").alias("snapshot"), "customer_id", F.sum("orders").over(so_far).alias("orders"),
-        "orders_90d", F.sum("value").over(so_far).alias("value"),
-        whole_days_between(F.max("latest").over(so_far), "snapshot").alias("recency_days"),
-        F.sum("returned_orders").over(so_far).alias("returned_orders"),
-        (F.col("next") > 0).alias("buys_next_90d")).where("orders > 0")
+    changes = merged.select(
+        *customer, F.sum("orders").over(so_far).alias("orders"), "orders_90d", F.sum("value").over(so_far).alias("value"),
+        F.max("latest").over(so_far).alias("latest"), F.sum("returned_orders").over(so_far).alias("returned_orders"), "next",
+        F.lead("snapshot").over(so_far).alias("_until")).where("orders > 0")
+    until = F.col("_until")
+    filled = changes.withColumn("_at", F.explode(F.filter(
+        snapshots, lambda s: (s >= F.col("snapshot")) & (until.isNull() | (s < until)))))
+    changed = F.col("_at") == F.col("snapshot")
+    return filled.select(
+        F.col("_at").cast("date").alias("snapshot"), "customer_id", "orders",
+        F.when(changed, F.col("orders_90d")).otherwise(0).alias("orders_90d"), "value",
+        whole_days_between("latest", "_at").alias("recency_days"), "returned_orders",
+        (changed & (F.col("next") > 0)).alias("buys_next_90d"))
 
 
 def channel_value(lines: DataFrame, orders: DataFrame) -> DataFrame:
