@@ -76,7 +76,8 @@ def customer_features(lines: DataFrame, returns: DataFrame, days: int = WINDOW_D
 
     bought = (distinct_lines(lines).where(~clean_status("status").isin("cancelled", "canceled"))
               .select("customer_id", "order_id", "order_ts_utc", "exported_at", line_net().alias("net"),
-                      since(F.greatest("order_ts_utc", "exported_at")).alias("snapshot")))
+                      since(F.greatest("order_ts_utc", "exported_at")).alias("snapshot"))
+              .checkpoint())
     known = bought.where("snapshot is not null")
     customer = ["customer_id", "snapshot"]
     spent = known.groupBy(*customer).agg(F.sum("net").alias("value"), F.max("order_ts_utc").alias("latest"))

@@ -27,3 +27,7 @@ def test_quiet_snapshots_are_filled_in_after_all_grouping(spark):
     assert rows == [(2, 1, 1, 10, 22, False), (3, 1, 1, 10, 50, False), (4, 1, 1, 10, 81, False), (5, 1, 0, 10, 111, True),
                     (6, 1, 0, 10, 142, True), (7, 1, 0, 10, 172, True), (8, 2, 1, 15, 22, False), (9, 2, 1, 15, 53, False)]
     assert plan(found).index("Generate") < plan(found).index("Window")
+
+
+def test_lines_are_read_once_for_all_features(spark):
+    assert "txn_id" not in plan(features(spark))
