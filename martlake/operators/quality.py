@@ -478,8 +478,8 @@ def remediate(lines: DataFrame, products: DataFrame, merchants: DataFrame,
         ql = ql.withColumn("quarantined", F.col("reason").isNotNull())
     elif on_unmapped != "fail":
         raise ValueError("on_unmapped must be 'fail' or 'quarantine'")
-    # The annotated lines, the order headers, the payment cascade and the clock
-    # correction each feed both the fixed tables and the ledger; checkpointing
+    # The annotated lines, the order headers, the payment cascade, the clock correction
+    # and the merged ids each feed both the fixed tables and the ledger; checkpointing
     # them once keeps every output from recomputing the chain from the raw exports.
     ql = ql.checkpoint(eager=True)
     headers = order_headers(lines).checkpoint(eager=True)
@@ -492,7 +492,7 @@ def remediate(lines: DataFrame, products: DataFrame, merchants: DataFrame,
     surviving = cascade.where(~F.col("quarantined")).drop("quarantined")
     clock = correct_clock_cohorts(surviving, lines, headers=headers).checkpoint(eager=True)
     unknown = surviving.join(headers.select("order_id"), "order_id", "left_anti")
-    merges = merge_identities(lines)
+    merges = merge_identities(lines).checkpoint(eager=True)
     remap = merges.select(F.col("old_id").alias("customer_id"), "new_id")
     kept = (kept.join(remap, "customer_id", "left")
             .withColumn("customer_id", F.coalesce("new_id", "customer_id")).drop("new_id"))
