@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from martlake.functions.columns import (CANONICAL_CATEGORIES, add_hours, clean_category,
                                         hours_between, line_net, strict_category)
 from martlake.operators.orders import distinct_lines
+from martlake.session import written
 
 # Thresholds of the gate.
 FRESHNESS_SLA_HOURS = 24
@@ -479,20 +480,20 @@ def remediate(lines: DataFrame, products: DataFrame, merchants: DataFrame,
     elif on_unmapped != "fail":
         raise ValueError("on_unmapped must be 'fail' or 'quarantine'")
     # The annotated lines, the order headers, the payment cascade, the clock correction
-    # and the merged ids each feed both the fixed tables and the ledger; checkpointing
+    # and the merged ids each feed both the fixed tables and the ledger; writing
     # them once keeps every output from recomputing the chain from the raw exports.
-    ql = ql.checkpoint(eager=True)
-    headers = order_headers(lines).checkpoint(eager=True)
+    ql = written(ql, "repair_lines")
+    headers = written(order_headers(lines), "repair_headers")
     kept = ql.where(~F.col("quarantined"))
     kept = kept.withColumn("category_raw", strict_category("category_raw"))
     conformed = merchants.select(F.col("legacy_id").alias("merchant_key"), "legacy_id",
                                  "category", "tier", "onboarded",
                                  F.col("merchant_key").alias("source_key"))
-    cascade = cascade_quarantine(payments, ql).checkpoint(eager=True)
+    cascade = written(cascade_quarantine(payments, ql), "repair_payments")
     surviving = cascade.where(~F.col("quarantined")).drop("quarantined")
-    clock = correct_clock_cohorts(surviving, lines, headers=headers).checkpoint(eager=True)
+    clock = written(correct_clock_cohorts(surviving, lines, headers=headers), "repair_clocks")
     unknown = surviving.join(headers.select("order_id"), "order_id", "left_anti")
-    merges = merge_identities(lines).checkpoint(eager=True)
+    merges = written(merge_identities(lines), "repair_ids")
     remap = merges.select(F.col("old_id").alias("customer_id"), "new_id")
     kept = (kept.join(remap, "customer_id", "left")
             .withColumn("customer_id", F.coalesce("new_id", "customer_id")).drop("new_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from martlake.operators import quality as q
 from martlake.operators.orders import counted_lines, distinct_lines
 
 
@@ -31,3 +32,11 @@ def test_copies_of_lines_are_counted_and_kept_once(spark):
 
 def test_one_line_without_id_stays(spark):
     assert distinct_lines(lines_of(spark, [1, 1, None])).count() == 2
+
+
+def test_repair_reads_only_the_columns_an_output_needs(spark, sf0001):
+    read = {n: spark.read.parquet(f"{sf0001}/{n}.parquet")
+            for n in ("raw_transactions", "product_export", "merchant_extract", "payment_export")}
+    fixed = q.remediate(*read.values(), "quarantine")
+    quarantined = fixed["ledger"].where("table_name = 'lines' and action = 'quarantined'")
+    assert "unit_price" not in plan(quarantined) and "ExistingRDD" not in plan(quarantined)
