@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from martlake.operators import quality as q
 from martlake.operators.orders import counted_lines, distinct_lines
+from martlake.sources.exports import SCHEMAS, load_text_exports
 
 
 def plan(df) -> str:
@@ -40,3 +41,15 @@ def test_repair_reads_only_the_columns_an_output_needs(spark, sf0001):
     fixed = q.remediate(*read.values(), "quarantine")
     quarantined = fixed["ledger"].where("table_name = 'lines' and action = 'quarantined'")
     assert "unit_price" not in plan(quarantined) and "ExistingRDD" not in plan(quarantined)
+
+
+def test_text_exports_are_counted_column_by_column(spark, tmp_path):
+    columns = [c for c, _ in SCHEMAS["product_export"]]
+    rows = [("p1", "m1", "1.5"), ("p2", "m1", "0.0"), ("p2", None, "-0.0"), ("p3", "m2", "much")]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).write.option("header", True).csv(
+        f"{tmp_path}/product_export.csv")
+    counts = load_text_exports(spark, str(tmp_path), f"{tmp_path}/typed", tables=("product_export",))
+    assert "Generate" not in plan(counts)
+    assert {tuple(r) for r in counts.collect()} == {
+        ("product_export", "product_id", 4, 0, 0, 3), ("product_export", "merchant_id", 4, 1, 0, 2),
+        ("product_export", "catalog_price", 4, 0, 1, 3)}
