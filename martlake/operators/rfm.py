@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.columns import month_start, whole_days_between
 from martlake.operators.ranking import exact_quantiles, rank_rows
+from martlake.session import written
 
 REFERENCE_TIME = "2026-07-01 00:00:00"
 EDGE_PROBS = {"e1": 0.2, "e2": 0.4, "e3": 0.6, "e4": 0.8}
@@ -123,6 +124,7 @@ def monthly_base(orders: DataFrame, end: str = REFERENCE_TIME) -> DataFrame:
               .groupBy("customer_id", F.add_months(month_start("order_ts"), 1).alias("snapshot"))
               .agg(F.max("order_ts").alias("latest"), F.count_distinct("order_id").alias("frequency"),
                    F.sum("value").alias("monetary")).where(F.col("snapshot") <= last))
+    months = written(months, "customer_months")
     present = months.groupBy("customer_id").agg(F.min("snapshot").alias("_first")).select(
         "customer_id", F.explode(F.sequence("_first", last, F.expr("INTERVAL 1 MONTH"))).alias("snapshot"))
     so_far = Window.partitionBy("customer_id").orderBy("snapshot")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from martlake.operators import quality as q
+from martlake.operators import rfm
 from martlake.operators.orders import counted_lines, distinct_lines
 from martlake.sources.exports import SCHEMAS, load_text_exports
 
@@ -35,6 +38,16 @@ def test_one_line_without_id_stays(spark):
     assert distinct_lines(lines_of(spark, [1, 1, None])).count() == 2
 
 
+def test_monthly_base_sums_orders_once(spark):
+    orders = spark.range(20).select(
+        (F.col("id") % 4).cast("string").alias("customer_id"), F.col("id").cast("string").alias("order_id"),
+        F.lit("delivered").alias("status"), F.lit(5.0).alias("value"),
+        F.to_timestamp_ntz(F.lit("2026-03-05 10:00:00")).alias("order_ts"))
+    base = rfm.monthly_base(orders)
+    assert "Range (" not in plan(base)
+    assert {(r.snapshot.month, r.frequency, r.monetary) for r in base.collect()} == {(m, 5, 25.0) for m in (4, 5, 6, 7)}
+
+
 def test_repair_reads_only_the_columns_an_output_needs(spark, sf0001):
     read = {n: spark.read.parquet(f"{sf0001}/{n}.parquet")
             for n in ("raw_transactions", "product_export", "merchant_extract", "payment_export")}
