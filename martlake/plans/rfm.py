@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlake.operators import rfm as r
 from martlake.operators.orders import order_values
 from martlake.plans.explore import ORDER_VALUES_CTE
+from martlake.session import written
 from martlake.sources.exports import Tables
 
 _SEGMENTS_CTE = """segs AS (SELECT *, CASE
@@ -193,8 +194,8 @@ def segment_recovery(spark: SparkSession, root: str, label: str = "cust_region")
 
 def retention_priorities(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    orders = order_values(t.lines)
-    base = r.rfm_base(orders)
+    orders = written(order_values(t.lines).select("order_id", "order_ts", "customer_id", "status", "value"), "orders")
+    base = written(r.rfm_base(orders), "rfm_base")
     segments = r.rfm_segments(r.rfm_scores(base))
     return r.retention_priorities(segments, base, orders, t.returns, t.lines, t.promos)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from martlake.operators import quality as q
 from martlake.operators import rfm
 from martlake.operators.orders import counted_lines, distinct_lines
+from martlake.plans.rfm import retention_priorities
 from martlake.sources.exports import SCHEMAS, load_text_exports
 
 
@@ -66,3 +67,8 @@ def test_text_exports_are_counted_column_by_column(spark, tmp_path):
     assert {tuple(r) for r in counts.collect()} == {
         ("product_export", "product_id", 4, 0, 0, 3), ("product_export", "merchant_id", 4, 1, 0, 2),
         ("product_export", "catalog_price", 4, 0, 1, 3)}
+
+
+def test_retention_priorities_work_out_orders_once(spark, sf0001):
+    made = retention_priorities(spark, sf0001)
+    assert "order_ts_utc" not in plan(made) and made.count() == 6
