@@ -35,9 +35,10 @@ from pyspark.sql import functions as F
 from martlake.llm.words import SLICE_BYTES, text_slices
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHE_PIECES = 1 << 19
-CACHE_BYTES = 1 << 25
-PIECES_AT_ONCE = 1 << 17
+CACHE_PIECES = 1 << 17
+CACHE_BYTES = 1 << 23
+PIECES_AT_ONCE = 1 << 15
+TEXT_BYTES = 1 << 19
 SCAN_WIDTH = 256
 
 LETTER, NUMBER, OTHER, QUOTE, JOINING_SPACE, LAST_WHITE, WHITE, ENDING, LEADING = range(9)
@@ -227,7 +228,7 @@ def vocabulary(path: str | None) -> Vocabulary:
 def encode_texts(texts: pa.Array, path: str | None = None) -> Iterator[tuple[int, int, pa.Array, pa.Array]]:
     """(first row, end row, token ids, token end offsets) for slices of a text column."""
     words = vocabulary(path)
-    for row, stop, raw, ends in text_slices(texts):
+    for row, stop, raw, ends in text_slices(texts, TEXT_BYTES):
         points = np.frombuffer(raw.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         at = np.flatnonzero((raw & 0xC0) != 0x80)
         first = np.searchsorted(at, ends[:-1])

@@ -8,6 +8,7 @@ inside a text is a word, and prefix sums of weighted bytes give every word a
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,11 +28,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, where it allows that.
+
+    Python workers outlive their tasks and would otherwise keep as much as their largest batch took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) for runs of rows of about ``most`` bytes.
 
     Null texts are empty.  A text longer than ``most`` is a run of its own, so
-    no text is ever cut.
+    no text is ever cut.  After the last run, memory that is free again goes back to the system.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     if len(texts) == 0:
@@ -45,6 +57,8 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         stop = min(max(stop, row + 1), len(texts))
         yield row, stop, raw[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
         row = stop
+    del texts, offsets, data, ends, raw
+    release_memory()
 
 
 @lru_cache(maxsize=2)

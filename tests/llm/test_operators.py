@@ -405,3 +405,11 @@ def test_own_columns_survive_operators_that_add_some(spark, rows):
             (similarity_join.drop_near_copies(docs), set())):
         own = [c for c in names if c not in replaced]
         assert made.select(*own).distinct().collect() == [(777,) * len(own)]
+
+
+def test_tokenizer_keeps_few_pieces_in_memory():
+    # Invented words, each of which occurs once.
+    texts = pa.array([" ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676 % 26)}{chr(97 + k // 17576)}q"
+                               for k in range(at, at + 3000)) for at in range(0, 300_000, 3000)])
+    assert sum(len(ids) for _, _, ids, _ in bpe.encode_texts(texts)) == len(texts)
+    assert len(bpe.vocabulary(None).pieces) < 200_000
