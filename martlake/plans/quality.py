@@ -545,7 +545,9 @@ def export_results(spark: SparkSession, root: str, target: str | None = None) ->
     from martlake.plans.kpi import kpi_scorecard
     target = (target or scratch_path(spark, "exports", unique=True)).rstrip("/")
     t = Tables(spark, root)
-    ledger = q.remediate(t.lines, t.products, t.merchants, t.payments, "quarantine")["ledger"]
+    # The ledger names rows and reasons, which don't depend on these columns.
+    lines = t.lines.drop("status", "qty", "unit_price", "discount", "exported_at")
+    ledger = q.remediate(lines, t.products, t.merchants, t.payments, "quarantine")["ledger"]
     checks = q.gate_checks(t.lines, t.products, t.merchants, t.payments, t.returns)
     card = kpi_scorecard(spark, root)
     rows = [("remediation_ledger", "csv", write_result(ledger, f"{target}/ledger", "csv")),
